@@ -36,8 +36,8 @@ FLEET_COLUMNS = [
 ]
 KEY = ["vehicle_id"]
 SEQUENCE = "changed_at"
-IS_DELETE = F.col("op") == "DELETE"
-IS_TRUNCATE = F.col("op") == "TRUNCATE"
+IS_DELETE = "op = 'DELETE'"
+IS_TRUNCATE = "op = 'TRUNCATE'"
 # Bookkeeping columns of the feed that the register does not keep.
 BOOKKEEPING = ["change_id", "op", "delivery"]
 # The past instant of the as-of register.
@@ -375,3 +375,51 @@ VEHICLE_HISTORY_BUT_PLATE_NOTE_SQL = _history_sql(
     [c for c in _TRACK_ALL if c not in ("plate", "note")], ignore_nulls=False
 )
 VEHICLE_HISTORY_IGNORING_NULLS_SQL = _history_sql(_TRACK_ALL, ignore_nulls=True)
+
+
+# --------------------------------------------------------------------------- declared target
+
+# Declared vehicle table: schema, layout, reader filter and rules at three severities.
+DECLARED_SCHEMA = "vehicle_id BIGINT, vehicle_status STRING, seat_count INT, change_date STRING"
+DECLARED_WARN = {"vehicle_id": "NOT NULL"}
+DECLARED_DROP = {"vehicle_status": "NOT NULL"}
+DECLARED_FAIL = {"change_date": "NOT NULL"}
+DECLARED_FILTER = "vehicle_id > 0"
+
+
+def declared_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every change into a declared vehicle table, delivery range by delivery range.
+
+    Returns what a reader of the table sees through its row filter.
+    """
+    from ridgeline.functions.audit import utc_date_text
+    from ridgeline.jobs.workspace import job_space
+    from ridgeline.tables.declared import DeclaredTable
+
+    space = job_space(spark, "fleet_declared")
+    table = DeclaredTable(
+        name=space.table("vehicle_register"),
+        location=space.path("vehicle_register"),
+        schema=DECLARED_SCHEMA,
+        comment="Vehicle register changes as delivered",
+        table_properties={"quality": "silver", "source": "fleet_changes"},
+        spark_conf={"spark.sql.files.maxRecordsPerFile": "1000000"},
+        partition_cols=["change_date"],
+        cluster_by=["vehicle_id"],
+        row_filter=DECLARED_FILTER,
+        expect_all=DECLARED_WARN,
+        expect_all_or_drop=DECLARED_DROP,
+        expect_all_or_fail=DECLARED_FAIL,
+    )
+    table.create(spark)
+    changes = read_fleet_changes(spark, data_dir).withColumn("change_date", utc_date_text(F.col("changed_at")))
+    for lo, hi in delivery_batches(changes, 3):
+        table.append(changes.where(F.col("delivery").between(lo, hi)))
+    return table.read(spark)
+
+
+DECLARED_REGISTER_SQL = """
+SELECT vehicle_id, vehicle_status, seat_count, strftime(timezone('UTC', changed_at), '%Y-%m-%d') AS change_date
+FROM fleet_changes
+WHERE vehicle_status IS NOT NULL AND vehicle_id > 0
+"""

@@ -17,6 +17,9 @@ from ridgeline.jobs.workspace import job_space
 from ridgeline.operators import quality
 from ridgeline.operators.changes import apply_changes
 from ridgeline.plans.rides import SILVER_COLUMNS, current_state, current_state_spec, silver_rides
+from ridgeline.sources.export import LANDING_TIME_FORMAT, read_landing_json, write_landing_json
+from ridgeline.streaming.change_feed import ChangeTarget
+from ridgeline.streaming.rides import QualityGate, read_appends, stream_into_target, stream_silver
 from ridgeline.tables import catalog
 
 # Quality rules on silver rides, rule name to predicate.
@@ -203,3 +206,101 @@ SELECT {_RIDES}, is_short_ride, _row_processing_ts FROM (
   FROM ({SILVER_RIDES_SQL_NO_CLOCK}))
 WHERE rn = 1
 """
+
+
+# --------------------------------------------------------------------------- streams over bronze
+
+
+# Rules of the streaming quality gate: a warn rule and a drop rule.
+STREAM_WARN = {"tpep_dropoff_datetime": "NOT NULL"}
+STREAM_DROP = {"valid_distance": "trip_distance >= 0"}
+
+
+def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = read_trip_loads(spark, data_dir).schema
+    return read_appends(spark, data_dir, schema, file_glob="trip_loads*.parquet")
+
+
+def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver appended by a triggered stream over bronze; a second run from the checkpoint adds nothing."""
+    space = job_space(spark, "silver_stream")
+    for _ in range(2):
+        stream_silver(_bronze_stream(spark, data_dir), space.path("silver"), space.path("checkpoints/silver"))
+    return spark.read.parquet(space.path("silver")).select(*SILVER_COLUMNS)
+
+
+def quality_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-rule totals of a streamed quality gate: a warn rule counted, a drop rule enforced."""
+    space = job_space(spark, "quality_gate")
+    gate = QualityGate(spark, space.path("gate"), warn=STREAM_WARN, drop=STREAM_DROP)
+    for _ in range(2):
+        gate.run(_bronze_stream(spark, data_dir))
+    return gate.totals().select("rule", "severity", "passed", "failed")
+
+
+def current_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current-state table kept by upserting streamed silver rows micro-batch by micro-batch."""
+    space = job_space(spark, "current_state_stream")
+    target = ChangeTarget(spark, space.path("current_state"), current_state_spec(), writer="silver_stream")
+    for _ in range(2):
+        stream_into_target(
+            silver_rides(_bronze_stream(spark, data_dir)), target, space.path("checkpoints/current_state")
+        )
+    if target._rs is None:
+        from ridgeline.operators.changes import resolve
+
+        target._rs = resolve(_silver(spark, data_dir), target.spec)
+    return target.read()
+
+
+# --------------------------------------------------------------------------- JSON landing round trips
+
+
+def export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride rows written as JSON files under date folders and read back with the declared schema."""
+    space = job_space(spark, "landing_export")
+    rides = read_trip_loads(spark, data_dir).select(PARTITION_COLUMN, *RIDE_COLUMNS)
+    write_landing_json(rides, space.path("landing"))
+    return read_landing_json(spark, space.path("landing"))
+
+
+def end_to_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land known rides as JSON files, fully refresh the pipeline, and diff silver with the expected rows.
+
+    Returns the rows counted more often on one side (``actual_only`` or
+    ``expected_only``); a correct run returns none. The current-state table
+    must hold one row per route and vendor, or the check fails.
+    """
+    from ridgeline.plans.pipeline import RidePipeline
+    from ridgeline.sources.landing import FolderLanding
+
+    space = job_space(spark, "end_to_end")
+    rides = read_trip_loads(spark, data_dir).select(PARTITION_COLUMN, *RIDE_COLUMNS)
+    write_landing_json(rides, space.path("landing"), time_format=LANDING_TIME_FORMAT)
+    pipeline = RidePipeline(spark, space.path("pipeline"), schema=space.schema, run_id="check")
+    pipeline.full_refresh(FolderLanding(spark, space.path("landing")))
+    current = pipeline.current_state()
+    repeated = current.groupBy(*CURRENT_STATE_KEYS).count().where("count > 1").limit(1).count()
+    if repeated:
+        raise AssertionError("current-state table holds more than one row for a route and vendor")
+    expected = rides.select("*", F.coalesce(F.col("trip_distance") < 1, F.lit(False)).alias("is_short_ride"))
+    return quality.table_diff(
+        pipeline.silver(), expected, ignore=["_row_processing_ts", "_processing_ts", "_processing_date"],
+        labels=("actual_only", "expected_only"),
+    )
+
+
+QUALITY_GATE_SQL = """
+SELECT 'tpep_dropoff_datetime' AS rule, 'warn' AS severity,
+       count(*) FILTER (WHERE tpep_dropoff_datetime IS NOT NULL) AS passed,
+       count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS failed FROM trip_loads
+UNION ALL
+SELECT 'valid_distance', 'drop', count(*) FILTER (WHERE coalesce(trip_distance >= 0, false)),
+       count(*) FILTER (WHERE NOT coalesce(trip_distance >= 0, false)) FROM trip_loads
+"""
+
+EXPORT_ROUNDTRIP_SQL = f"SELECT {_RIDES} FROM trip_loads"
+
+END_TO_END_CHECK_SQL = f"""
+SELECT CAST(NULL AS VARCHAR) AS side, {_RIDES}, CAST(NULL AS BOOLEAN) AS is_short_ride FROM trip_loads WHERE false
+"""
