@@ -36,6 +36,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridgeline.functions.columns import resolve_names
 
@@ -305,6 +306,164 @@ def history_from_instants(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
     return df.where(~F.col(DEL) & F.col("__closes")).select(*[q(c) for c in rs.stored], VALID_FROM, VALID_TO)
 
 
+# --------------------------------------------------------------------------- type 2 over hot keys
+
+# Target number of changes per (key, sequence range) task of the history walk,
+# and the most ranges the sequence axis is cut into.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 1024
+BUCKET = "__bucket"
+KEY = "__key"
+
+
+def _sequence_number(seq: Column, data_type: T.DataType) -> Column | None:
+    """A double that never decreases as the sequence grows, or None when there is none to take."""
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(seq.cast("timestamp")).cast("double")
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(seq).cast("double")
+    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+                              T.DecimalType, T.BooleanType)):
+        return seq.cast("double")
+    if isinstance(data_type, T.StructType) and data_type.fields:
+        first = data_type.fields[0]
+        inner = _sequence_number(seq[first.name], first.dataType)
+        return None if inner is None else F.coalesce(inner, F.lit(float("-inf")))
+    return None
+
+
+def sequence_bounds(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float] | None:
+    """Cut points that split the sequence axis into ranges of about ``rows_per_bucket`` changes.
+
+    One global aggregation gives the row count and up to ``MAX_BUCKETS``
+    approximate quantiles of the sequence; only those numbers reach the driver.
+    None means one range is enough (or the sequence has no numeric order to cut).
+    """
+    number = _sequence_number(F.col(SEQ), rows.schema[SEQ].dataType)
+    if number is None:
+        return None
+    probes = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
+    row = rows.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(number, probes, 10_000).alias("q")).collect()[0]
+    n, quantiles = row["n"], row["q"] or []
+    buckets = min(MAX_BUCKETS, -(-n // max(1, rows_per_bucket)))
+    if buckets <= 1 or not quantiles:
+        return None
+    step = MAX_BUCKETS / buckets
+    picked = sorted({quantiles[min(len(quantiles) - 1, int(round(i * step)) - 1)] for i in range(1, buckets)})
+    return picked or None
+
+
+def _with_buckets(instants: DataFrame, bounds: list[float]) -> DataFrame:
+    from pyspark.ml.feature import Bucketizer
+
+    number = _sequence_number(F.col(SEQ), instants.schema[SEQ].dataType)
+    splits = [float("-inf"), *[b for b in bounds if b not in (float("-inf"), float("inf"))], float("inf")]
+    numbered = instants.withColumn("__number", number)
+    bucketed = Bucketizer(splits=splits, inputCol="__number", outputCol="__b", handleInvalid="keep").transform(numbered)
+    return bucketed.withColumn(BUCKET, F.col("__b").cast("int")).drop("__number", "__b")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by checkpointing to the session's checkpoint folder, when one is set.
+
+    Later steps read the written rows instead of recomputing the shuffle that
+    made them; the partitioning survives the checkpoint.
+    """
+    if df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        return df.checkpoint(eager=True)
+    return df
+
+
+def history_over_ranges(instants: DataFrame, rs: ResolvedSpec, bounds: list[float]) -> DataFrame:
+    """The same versions as :func:`history_from_instants`, with each key's walk split by sequence range.
+
+    A key holding a large share of all changes is cut into ranges of the
+    sequence axis, so no task walks more than about one range. Each range is
+    walked locally; what crosses a range edge (the NULL-filling carrier, the
+    previous change, the version start, the next change) is carried by small
+    per-range summaries, windowed over ranges and joined back on the range.
+    """
+    keys = [q(k) for k in rs.keys]
+    df = _with_buckets(instants.withColumn(KEY, F.struct(*keys)), bounds)
+    part = [F.col(KEY), F.col(BUCKET)]
+    local = Window.partitionBy(*part).orderBy(F.col(SEQ))
+    local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = Window.partitionBy(F.col(KEY)).orderBy(F.col(BUCKET))
+    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    df = materialize(df.repartition(*part))
+
+    if rs.ignore_nulls:
+        carriers = []
+        for i, c in enumerate(rs.payload):
+            carrier = F.when(F.col(DEL), F.struct(F.lit(None).cast(df.schema[c].dataType).alias("v"))).when(
+                q(c).isNotNull(), F.struct(q(c).alias("v"))
+            )
+            carriers.append(F.last(carrier, ignorenulls=True).over(local_run).alias(f"__c{i}"))
+        df = df.select(KEY, BUCKET, *keys, SEQ, DEL, *carriers)
+        last_row = F.max(F.struct(F.col(SEQ), *[F.col(f"__c{i}") for i in range(len(rs.payload))]))
+        fin = df.groupBy(KEY, BUCKET).agg(last_row.alias("__last"))
+        incoming = fin.select(
+            KEY, BUCKET,
+            *[F.last(F.col("__last")[f"__c{i}"], ignorenulls=True).over(before).alias(f"__in{i}")
+              for i in range(len(rs.payload))],
+        )
+        df = df.join(incoming, [KEY, BUCKET], "left").select(
+            KEY, BUCKET, *keys, SEQ, DEL,
+            *[F.coalesce(F.col(f"__c{i}"), F.col(f"__in{i}"))["v"].alias(c) for i, c in enumerate(rs.payload)],
+        )
+
+    tracked = F.struct(*[q(c) for c in rs.tracked]) if rs.tracked else F.lit(0)
+    df = df.withColumn("__t", tracked)
+    lag_t, lag_d = F.lag(F.col("__t")).over(local), F.lag(F.col(DEL)).over(local)
+    df = df.select(
+        "*",
+        F.lag(F.col(SEQ)).over(local).isNull().alias("__first"),
+        (~F.col(DEL) & (lag_d | ~F.col("__t").eqNullSafe(lag_t))).alias("__opens_local"),
+    )
+    edge = F.struct(F.col(SEQ).alias("s"), F.col(DEL).alias("d"), F.col("__t").alias("t"))
+    summary = df.groupBy(KEY, BUCKET).agg(
+        F.min(edge).alias("__first_row"),
+        F.max(edge).alias("__last_row"),
+        F.max(F.when(~F.col("__first") & F.col("__opens_local"), F.col(SEQ))).alias("__max_open"),
+    )
+    prev_last = F.lag(F.col("__last_row")).over(ranges)
+    first = F.col("__first_row")
+    first_opens = ~first["d"] & (prev_last.isNull() | prev_last["d"] | ~first["t"].eqNullSafe(prev_last["t"]))
+    summary = summary.withColumn("__first_opens", first_opens)
+    summary = summary.withColumn(
+        "__range_open", F.greatest(F.col("__max_open"), F.when(F.col("__first_opens"), first["s"]))
+    )
+    edges = summary.select(
+        KEY, BUCKET, "__first_opens",
+        F.max(F.col("__range_open")).over(before).alias("__open_before"),
+        F.lead(first["s"]).over(ranges).alias("__next_seq"),
+        F.lead(F.col("__first_opens")).over(ranges).alias("__next_opens"),
+        F.lead(first["d"]).over(ranges).alias("__next_del"),
+    )
+    df = df.join(edges, [KEY, BUCKET], "left")
+    df = df.withColumn("__opens", F.when(F.col("__first"), F.col("__first_opens")).otherwise(F.col("__opens_local")))
+    nxt_seq = F.lead(F.col(SEQ)).over(local)
+    df = df.select(
+        "*",
+        F.coalesce(F.max(F.when(F.col("__opens"), F.col(SEQ))).over(local_run), F.col("__open_before")).alias(
+            VALID_FROM
+        ),
+        F.coalesce(nxt_seq, F.col("__next_seq")).alias(VALID_TO),
+        F.when(nxt_seq.isNull(), F.col("__next_seq").isNull() | F.col("__next_opens") | F.col("__next_del"))
+        .otherwise(F.lead(F.col("__opens")).over(local) | F.lead(F.col(DEL)).over(local))
+        .alias("__closes"),
+    )
+    return df.where(~F.col(DEL) & F.col("__closes")).select(*[q(c) for c in rs.stored], VALID_FROM, VALID_TO)
+
+
+def history(instants: DataFrame, rs: ResolvedSpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Type 2 versions, walking keys whole when the data is small and by sequence range when not."""
+    bounds = sequence_bounds(instants, rows_per_bucket)
+    if bounds is None:
+        return history_from_instants(instants, rs)
+    return history_over_ranges(instants, rs, bounds)
+
+
 # --------------------------------------------------------------------------- batch entry point
 
 
@@ -318,5 +477,4 @@ def apply_changes(source: DataFrame, spec: ChangeSpec) -> DataFrame:
             bound = truncate_bound(rows).collect()[0][0]
         summary = summarize_type1(rows, rs)
         return finalize_type1(summary, rs, F.lit(bound) if bound is not None else None)
-    keyed = rows.repartition(*[q(k) for k in rs.keys])
-    return history_from_instants(dedupe_instants(keyed, rs), rs)
+    return history(dedupe_instants(rows, rs), rs, spec.extra.get("rows_per_bucket", ROWS_PER_BUCKET))

@@ -153,3 +153,30 @@ def test_incremental_equals_batch_for_any_split(spark, changes, seed):
             target.apply_batch(rows(spark, shuffled[lo:hi]), i)
         batch = sorted((tuple(r) for r in apply_changes(rows(spark, changes), spec).collect()), key=repr)
         assert sorted((tuple(r) for r in target.read().collect()), key=repr) == batch
+
+
+# ----------------------------------------------------------------- hot keys split by sequence range
+
+
+def test_range_split_history_matches_whole_key_walk(spark, sf001):
+    from conftest import assert_same_rows
+
+    from ridgeline.jobs import fleet
+
+    changes = fleet.upserts_and_deletes(fleet.read_fleet_changes(spark, sf001))
+    for ignore_nulls, sql in ((False, fleet.VEHICLE_HISTORY_SQL), (True, fleet.VEHICLE_HISTORY_IGNORING_NULLS_SQL)):
+        spec = ChangeSpec(keys=["vehicle_id"], sequence_by="changed_at", apply_as_deletes=fleet.IS_DELETE,
+                          except_column_list=fleet.BOOKKEEPING, stored_as_scd_type=2,
+                          ignore_null_updates=ignore_nulls, extra={"rows_per_bucket": 40})
+        assert assert_same_rows(apply_changes(changes, spec), sql, sf001) > 0
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(change, min_size=1, max_size=14), st.booleans())
+def test_range_split_matches_single_walk_on_small_feeds(spark, changes, ignore_nulls):
+    df = rows(spark, changes)
+    base = dict(keys=["id"], sequence_by="seq", except_column_list=["op"], stored_as_scd_type=2,
+                apply_as_deletes=DELETES, ignore_null_updates=ignore_nulls)
+    whole = apply_changes(df, ChangeSpec(**base))
+    split = apply_changes(df, ChangeSpec(**base, extra={"rows_per_bucket": 2}))
+    assert sorted((tuple(r) for r in split.collect()), key=repr) == sorted((tuple(r) for r in whole.collect()), key=repr)
