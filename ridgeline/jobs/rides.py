@@ -304,3 +304,63 @@ EXPORT_ROUNDTRIP_SQL = f"SELECT {_RIDES} FROM trip_loads"
 END_TO_END_CHECK_SQL = f"""
 SELECT CAST(NULL AS VARCHAR) AS side, {_RIDES}, CAST(NULL AS BOOLEAN) AS is_short_ride FROM trip_loads WHERE false
 """
+
+
+# --------------------------------------------------------------------------- monitoring jobs
+
+
+def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing folder: rides, rides whose pick-up day is more than a day before the folder date, worst lag.
+
+    Late files make the current state move backwards in time for a route; this
+    report shows where and by how much. One aggregation with map-side partial
+    counts per folder date.
+    """
+    bronze = read_trip_loads(spark, data_dir)
+    folder = F.to_date(F.col(PARTITION_COLUMN))
+    lag_days = F.datediff(folder, F.to_date(F.col("tpep_pickup_datetime")))
+    return bronze.groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(lag_days > 1).alias("late_rides"),
+        F.max(lag_days).alias("max_lag_days"),
+    )
+
+
+def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides loaded more than once from the same file with different fare, tip or total.
+
+    A ride is identified by route, vendor, pick-up and drop-off time and the
+    file it came from. For each ride with more than one set of money values:
+    how many distinct sets, and the total of its first and of its latest load.
+    """
+    bronze = read_trip_loads(spark, data_dir).where(F.col("tpep_pickup_datetime").isNotNull())
+    ride = ["DOLocationID", "PULocationID", "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "_file_name"]
+    money = F.struct("fare_amount", "tip_amount", "total_amount")
+    return (
+        bronze.groupBy(*ride)
+        .agg(
+            F.count_distinct(money).alias("versions"),
+            F.min_by("total_amount", F.struct("_processing_ts", "total_amount")).alias("first_total"),
+            F.max_by("total_amount", F.struct("_processing_ts", "total_amount")).alias("latest_total"),
+        )
+        .where(F.col("versions") > 1)
+    )
+
+
+LATE_LANDINGS_SQL = f"""
+SELECT {PARTITION_COLUMN}, count(*) AS rides,
+       count(*) FILTER (WHERE CAST({PARTITION_COLUMN} AS DATE) - CAST(timezone('UTC', tpep_pickup_datetime) AS DATE) > 1)
+         AS late_rides,
+       max(CAST({PARTITION_COLUMN} AS DATE) - CAST(timezone('UTC', tpep_pickup_datetime) AS DATE)) AS max_lag_days
+FROM trip_loads GROUP BY {PARTITION_COLUMN}
+"""
+
+CORRECTIONS_SQL = """
+SELECT DOLocationID, PULocationID, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, _file_name,
+       count(DISTINCT {'f': fare_amount, 't': tip_amount, 'a': total_amount}) AS versions,
+       arg_min_null(total_amount, {'p': _processing_ts, 'a': coalesce(total_amount, '-inf'::FLOAT)}) AS first_total,
+       arg_max_null(total_amount, {'p': _processing_ts, 'a': coalesce(total_amount, '-inf'::FLOAT)}) AS latest_total
+FROM trip_loads WHERE tpep_pickup_datetime IS NOT NULL
+GROUP BY DOLocationID, PULocationID, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, _file_name
+HAVING count(DISTINCT {'f': fare_amount, 't': tip_amount, 'a': total_amount}) > 1
+"""

@@ -73,3 +73,9 @@ def test_export_roundtrip_exact(spark, sf0001):
 
 def test_end_to_end_check_is_clean(spark, sf0001):
     assert rides.end_to_end_check(spark, sf0001).count() == 0
+
+
+def test_monitoring_jobs_match_sql(spark, sf001, data_root):
+    for data in (sf001, f"{data_root}/odd"):
+        assert assert_same_rows(rides.late_landings(spark, data), rides.LATE_LANDINGS_SQL, data) > 0
+        assert assert_same_rows(rides.corrections(spark, data), rides.CORRECTIONS_SQL, data) > 0
