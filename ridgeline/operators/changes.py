@@ -332,25 +332,22 @@ def _sequence_number(seq: Column, data_type: T.DataType) -> Column | None:
     return None
 
 
-def sequence_bounds(rows: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float] | None:
+def sequence_bounds(rows: DataFrame, count: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float] | None:
     """Cut points that split the sequence axis into ranges of about ``rows_per_bucket`` changes.
 
-    One global aggregation gives the row count and up to ``MAX_BUCKETS``
-    approximate quantiles of the sequence; only those numbers reach the driver.
-    None means one range is enough (or the sequence has no numeric order to cut).
+    ``rows`` are the changes (or a cheaper superset read straight from the
+    source) and ``count`` their number. One global aggregation gives up to
+    ``MAX_BUCKETS`` approximate quantiles of the sequence; only those numbers
+    reach the driver. None means one range is enough, or the sequence has no
+    numeric order to cut.
     """
+    buckets = min(MAX_BUCKETS, -(-count // max(1, rows_per_bucket)))
     number = _sequence_number(F.col(SEQ), rows.schema[SEQ].dataType)
-    if number is None:
+    if buckets <= 1 or number is None:
         return None
-    probes = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    row = rows.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(number, probes, 10_000).alias("q")).collect()[0]
-    n, quantiles = row["n"], row["q"] or []
-    buckets = min(MAX_BUCKETS, -(-n // max(1, rows_per_bucket)))
-    if buckets <= 1 or not quantiles:
-        return None
-    step = MAX_BUCKETS / buckets
-    picked = sorted({quantiles[min(len(quantiles) - 1, int(round(i * step)) - 1)] for i in range(1, buckets)})
-    return picked or None
+    probes = [i / buckets for i in range(1, buckets)]
+    quantiles = rows.agg(F.percentile_approx(number, probes, 10_000).alias("q")).collect()[0]["q"] or []
+    return sorted(set(quantiles)) or None
 
 
 def _with_buckets(instants: DataFrame, bounds: list[float]) -> DataFrame:
@@ -456,9 +453,20 @@ def history_over_ranges(instants: DataFrame, rs: ResolvedSpec, bounds: list[floa
     return df.where(~F.col(DEL) & F.col("__closes")).select(*[q(c) for c in rs.stored], VALID_FROM, VALID_TO)
 
 
-def history(instants: DataFrame, rs: ResolvedSpec, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Type 2 versions, walking keys whole when the data is small and by sequence range when not."""
-    bounds = sequence_bounds(instants, rows_per_bucket)
+def history(
+    instants: DataFrame, rs: ResolvedSpec, rows_per_bucket: int = ROWS_PER_BUCKET, probe: DataFrame | None = None
+) -> DataFrame:
+    """Type 2 versions, walking keys whole when the data is small and by sequence range when not.
+
+    ``probe`` is what the size is taken from: by default the deduped changes,
+    or a cheaper superset such as the source rows before deduping, which only
+    needs a scan.
+    """
+    probe = instants if probe is None else probe
+    count = probe.count()
+    if count <= rows_per_bucket:
+        return history_from_instants(instants, rs)
+    bounds = sequence_bounds(probe, count, rows_per_bucket)
     if bounds is None:
         return history_from_instants(instants, rs)
     return history_over_ranges(instants, rs, bounds)
@@ -477,4 +485,5 @@ def apply_changes(source: DataFrame, spec: ChangeSpec) -> DataFrame:
             bound = truncate_bound(rows).collect()[0][0]
         summary = summarize_type1(rows, rs)
         return finalize_type1(summary, rs, F.lit(bound) if bound is not None else None)
-    return history(dedupe_instants(rows, rs), rs, spec.extra.get("rows_per_bucket", ROWS_PER_BUCKET))
+    per_bucket = spec.extra.get("rows_per_bucket", ROWS_PER_BUCKET)
+    return history(dedupe_instants(rows, rs), rs, per_bucket, probe=rows.where(~F.col(TRUNC)))
