@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.audit import utc_date_text
 from ridgeline.functions.columns import select_except, select_except_strict
 from ridgeline.functions.rides import CURRENT_STATE_KEYS, PARTITION_COLUMN, RIDE_COLUMNS
 from ridgeline.jobs.workspace import job_space
@@ -314,7 +315,7 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze = read_trip_loads(spark, data_dir)
     folder = F.to_date(F.col(PARTITION_COLUMN))
-    lag_days = F.datediff(folder, F.to_date(F.col("tpep_pickup_datetime")))
+    lag_days = F.datediff(folder, F.to_date(utc_date_text(F.col("tpep_pickup_datetime"))))
     return bronze.groupBy(PARTITION_COLUMN).agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(lag_days > 1).alias("late_rides"),
