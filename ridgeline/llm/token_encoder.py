@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from ridgeline.llm.texts import running, words_of
 
-KEPT_WORDS = 1 << 20
+KEPT_WORDS = 1 << 19
 WORDS_PER_CALL = 2000
 
 
