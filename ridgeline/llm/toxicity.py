@@ -15,7 +15,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -84,20 +83,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 def fit_words(texts: list[str], label: np.ndarray) -> WordWeights:
     """Fits word weights to document labels through the noisy-or, by gradient steps of adapted size (Adam)."""
     sentences, first = sentences_of(pa.array(texts, pa.large_string()))
-    found = words_of(sentences)
-    coded = found.words.dictionary_encode()
-    forms = pa.chunked_array(word_forms(coded.dictionary)).combine_chunks().dictionary_encode()
-    of_word = pc.fill_null(forms.indices, -1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-    form = of_word[:, coded.indices.to_numpy()].ravel()
-    sentence = np.tile(found.text_of, len(STEM_LENGTHS) + 1)[form >= 0]
-    form = form[form >= 0].astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
+    forms, word, sentence = telling_forms(words_of(sentences), text, label)
 
-    telling = telling_forms(form, text[sentence], label, len(forms.dictionary))
-    used = telling[form]
-    word, sentence = running(telling)[:-1][form[used]], sentence[used]
-
-    parameters = np.zeros(int(telling.sum()) + 1)
+    parameters = np.zeros(len(forms) + 1)
     parameters[-1] = -4.0
     mean, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     balance = np.where(label == 1, 1 / max(1, label.sum()), 1 / max(1, (1 - label).sum()))
@@ -111,14 +100,33 @@ def fit_words(texts: list[str], label: np.ndarray) -> WordWeights:
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient**2
         parameters -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-6)
-    return WordWeights(forms.dictionary.filter(pa.array(telling)), parameters[:-1], float(parameters[-1]))
-
-
-def telling_forms(form: np.ndarray, text: np.ndarray, label: np.ndarray, forms: int) -> np.ndarray:
-    """Marks the forms that toxic documents hold more often than chance explains (a likelihood-ratio test)."""
-    pairs = pd.DataFrame({"form": form, "text": text}).drop_duplicates()
-    held = np.bincount(pairs["form"], minlength=forms)
-    toxic = np.bincount(pairs["form"], weights=label[pairs["text"]], minlength=forms)
+    return WordWeights(forms, parameters[:-1], float(parameters[-1]))
+
+
+def telling_forms(sentences: Words, text: np.ndarray, label: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray, np.ndarray]:
+    """The forms that mark toxic documents, and each place they occur: the form's number and the sentence.
+
+    ``text`` has the document of each sentence. Forms of one length are looked at together, to save memory.
+    """
+    coded = sentences.words.dictionary_encode()
+    sentence = sentences.text_of
+    word, holder = np.divmod(np.unique(coded.indices.to_numpy().astype(np.int64) * len(label) + text[sentence]), max(1, len(label)))
+    forms, numbers, places = [pa.array([], pa.large_string())], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for form in word_forms(coded.dictionary):
+        kind = form.dictionary_encode()
+        of_word = pc.fill_null(kind.indices, -1).to_numpy().astype(np.int64)
+        known = of_word[word] >= 0
+        held, holders = np.divmod(np.unique(of_word[word[known]] * len(label) + holder[known]), max(1, len(label)))
+        telling = marks_toxic(np.bincount(held, minlength=len(kind.dictionary)), np.bincount(held, weights=label[holders], minlength=len(kind.dictionary)), label)
+        number = np.append(np.where(telling, running(telling)[:-1] + sum(map(len, forms)), -1), -1)[of_word][coded.indices.to_numpy()]
+        numbers.append(number[number >= 0])
+        places.append(sentence[number >= 0])
+        forms.append(kind.dictionary.filter(pa.array(telling)))
+    return pa.concat_arrays(forms), np.concatenate(numbers), np.concatenate(places)
+
+
+def marks_toxic(held: np.ndarray, toxic: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Whether the toxic share of the documents that hold a form is above the share of all by more than chance explains."""
     share = np.clip(label.mean() if len(label) else 0.5, 1e-9, 1 - 1e-9)
     with np.errstate(divide="ignore", invalid="ignore"):
         ratio = 2 * (np.nan_to_num(toxic * np.log(toxic / (held * share))) + np.nan_to_num((held - toxic) * np.log((held - toxic) / (held * (1 - share)))))
