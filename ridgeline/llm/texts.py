@@ -35,7 +35,8 @@ class Words(NamedTuple):
 
 
 def plain(texts: pa.Array) -> pa.LargeStringArray:
-    return pc.fill_null(texts.cast(pa.large_string()), "")
+    """The texts without nulls, and from the start of their buffers: Arrow's case functions misread slices."""
+    return mapped_bytes(pc.fill_null(texts.cast(pa.large_string()), ""), np.arange(256, dtype=np.uint8))
 
 
 def text_bytes(texts: pa.LargeStringArray) -> np.ndarray:

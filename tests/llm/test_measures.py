@@ -11,6 +11,7 @@ import pytest
 import xxhash
 
 from ridgeline.llm import decontamination, quality_rules, simhash
+from ridgeline.llm.texts import plain, text_slices
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,6 +52,13 @@ def test_fingerprints(texts):
     assert simhash.simhash(pa.array(texts, pa.large_string())).view(np.uint64).tolist() == [fingerprint(t) for t in texts]
 
 
+def test_slices_of_a_batch_give_the_same(texts):
+    batch = pa.RecordBatch.from_pydict({"text": [None, *texts]})
+    parts = [part.column("text") for part in text_slices(batch, 700)]
+    assert len(parts) > 3
+    assert np.concatenate([simhash.simhash(plain(part)) for part in parts]).tolist() == simhash.simhash(plain(batch.column("text"))).tolist()
+
+
 def overlap(text: str, items: list[tuple[str | None, str | None]]) -> tuple[int, set[str]]:
     words, hit, found = PLAIN_WORD.findall(text.translate(LOWER)), set(), set()
     for name, item in items:
