@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.audit import utc_date_text
-from ridgeline.functions.columns import select_except, select_except_strict
+from ridgeline.functions.columns import without
 from ridgeline.functions.rides import CURRENT_STATE_KEYS, PARTITION_COLUMN, RIDE_COLUMNS
 from ridgeline.jobs.workspace import job_space
 from ridgeline.operators import quality
@@ -59,12 +59,12 @@ def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_without_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze without its audit columns; unknown names in the list are ignored."""
-    return select_except(read_trip_loads(spark, data_dir), AUDIT_EXCLUSIONS)
+    return without(read_trip_loads(spark, data_dir), AUDIT_EXCLUSIONS)
 
 
 def bronze_without_audit_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze without its audit columns; a listed name that matches no column is an error."""
-    return select_except_strict(read_trip_loads(spark, data_dir), AUDIT_EXCLUSIONS_STRICT)
+    return without(read_trip_loads(spark, data_dir), AUDIT_EXCLUSIONS_STRICT, strict=True)
 
 
 def silver_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def current_state_table(spark: SparkSession, data_dir: str) -> DataFrame:
     name = space.table("silver_ny_taxi_scd1")
     catalog.create_table(
         spark, name, silver.select(*SILVER_COLUMNS).schema, space.path("silver_ny_taxi_scd1"),
-        comment="Silver NY taxi current state data (in case there were updates)",
+        comment="Latest ride of each route and vendor",
     )
     catalog.insert_into(current_state(silver), name, overwrite=True)
     return catalog.read_table(spark, name)
@@ -337,10 +337,12 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze.groupBy(*ride)
         .agg(
             F.count_distinct(money).alias("versions"),
+            (F.min("_processing_ts") < F.max("_processing_ts")).alias("reloaded"),
             F.min_by("total_amount", F.struct("_processing_ts", "total_amount")).alias("first_total"),
             F.max_by("total_amount", F.struct("_processing_ts", "total_amount")).alias("latest_total"),
         )
-        .where(F.col("versions") > 1)
+        .where("reloaded AND versions > 1")
+        .drop("reloaded")
     )
 
 
@@ -359,5 +361,5 @@ SELECT DOLocationID, PULocationID, VendorID, tpep_pickup_datetime, tpep_dropoff_
        arg_max_null(total_amount, {'p': _processing_ts, 'a': coalesce(total_amount, '-inf'::FLOAT)}) AS latest_total
 FROM trip_loads WHERE tpep_pickup_datetime IS NOT NULL
 GROUP BY DOLocationID, PULocationID, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, _file_name
-HAVING count(DISTINCT {'f': fare_amount, 't': tip_amount, 'a': total_amount}) > 1
+HAVING count(DISTINCT {'f': fare_amount, 't': tip_amount, 'a': total_amount}) > 1 AND min(_processing_ts) < max(_processing_ts)
 """

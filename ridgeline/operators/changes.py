@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridgeline.functions.columns import resolve_names
+from ridgeline.workspace import work_root
 
 SEQ = "__seq"
 DEL = "__is_delete"
@@ -126,8 +127,7 @@ def resolve(df: DataFrame, spec: ChangeSpec) -> ResolvedSpec:
         stored = list(df.columns)
     payload = [c for c in stored if c not in keys]
 
-    seq_name = spec.sequence_by if isinstance(spec.sequence_by, str) else None
-    seq_cols = set(resolve_names(df, [seq_name], "sequence_by")) if seq_name and seq_name in df.columns else set()
+    seq_cols = sequence_columns(df, spec.sequence_by)
     trackable = [c for c in payload if c not in seq_cols]
     if spec.track_history_column_list is not None:
         listed = resolve_names(df, spec.track_history_column_list, "track_history_column_list")
@@ -148,6 +148,15 @@ def resolve(df: DataFrame, spec: ChangeSpec) -> ResolvedSpec:
     )
 
 
+def sequence_columns(df: DataFrame, sequence_by: str | Column) -> set[str]:
+    """The source columns that order changes, by the table's own spelling: a name, a column or a struct of columns."""
+    if isinstance(sequence_by, str):
+        return set(resolve_names(df, [sequence_by], "sequence_by"))
+    chosen = df.select(sequence_by.alias(SEQ)).schema[SEQ].dataType
+    names = chosen.names if isinstance(chosen, T.StructType) else df.select(sequence_by).columns
+    return {own for own in df.columns if own.upper() in {name.upper() for name in names}}
+
+
 def prepare(df: DataFrame, spec: ChangeSpec, rs: ResolvedSpec) -> DataFrame:
     """Stored columns plus the sequence and the delete / truncate flags.
 
@@ -170,6 +179,22 @@ def truncate_bound(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col(TRUNC)).agg(F.max(SEQ).alias("__truncated_through"))
 
 
+#: How a truncate bound is kept as text: of any type, and the same in every session time zone.
+BOUND_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def bound_text(bound: Column) -> Column:
+    """A sequence value as text; NULL stays NULL."""
+    return F.when(bound.isNotNull(), F.to_json(F.struct(bound.alias("bound")), BOUND_FORMAT))
+
+
+def bound_value(text: str | None, data_type: T.DataType) -> Column | None:
+    """The sequence value that :func:`bound_text` wrote."""
+    if text is None:
+        return None
+    return F.from_json(F.lit(text), T.StructType([T.StructField("bound", data_type)]), BOUND_FORMAT)["bound"]
+
+
 # --------------------------------------------------------------------------- type 1
 
 
@@ -311,7 +336,6 @@ def history_from_instants(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
 # Target number of changes per (key, sequence range) task of the history walk,
 # and the most ranges the sequence axis is cut into.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1024
 BUCKET = "__bucket"
 KEY = "__key"
 
@@ -336,18 +360,17 @@ def sequence_bounds(rows: DataFrame, count: int, rows_per_bucket: int = ROWS_PER
     """Cut points that split the sequence axis into ranges of about ``rows_per_bucket`` changes.
 
     ``rows`` are the changes (or a cheaper superset read straight from the
-    source) and ``count`` their number. One global aggregation gives up to
-    ``MAX_BUCKETS`` approximate quantiles of the sequence; only those numbers
-    reach the driver. None means one range is enough, or the sequence has no
+    source) and ``count`` their number. One global aggregation gives
+    approximate quantiles of the sequence; only those numbers reach the driver. None means one range is enough, or the sequence has no
     numeric order to cut.
     """
-    buckets = min(MAX_BUCKETS, -(-count // max(1, rows_per_bucket)))
+    buckets = -(-count // max(1, rows_per_bucket))
     number = _sequence_number(F.col(SEQ), rows.schema[SEQ].dataType)
     if buckets <= 1 or number is None:
         return None
     probes = [i / buckets for i in range(1, buckets)]
-    quantiles = rows.agg(F.percentile_approx(number, probes, 10_000).alias("q")).collect()[0]["q"] or []
-    return sorted(set(quantiles)) or None
+    quantiles = rows.agg(F.percentile_approx(number, probes, max(10_000, 10 * buckets)).alias("q")).collect()[0]["q"] or []
+    return sorted({q for q in quantiles if abs(q) != float("inf")}) or None
 
 
 def _with_buckets(instants: DataFrame, bounds: list[float]) -> DataFrame:
@@ -361,14 +384,13 @@ def _with_buckets(instants: DataFrame, bounds: list[float]) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing to the session's checkpoint folder, when one is set.
+    """Cut lineage by checkpointing to the session's checkpoint folder.
 
     Later steps read the written rows instead of recomputing the shuffle that
     made them; the partitioning survives the checkpoint.
     """
-    if df.sparkSession.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        return df.checkpoint(eager=True)
-    return df
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def history_over_ranges(instants: DataFrame, rs: ResolvedSpec, bounds: list[float]) -> DataFrame:
@@ -480,10 +502,9 @@ def apply_changes(source: DataFrame, spec: ChangeSpec) -> DataFrame:
     rs = resolve(source, spec)
     rows = prepare(source, spec, rs)
     if rs.scd == 1:
-        bound = None
+        text = None
         if rs.has_truncates:
-            bound = truncate_bound(rows).collect()[0][0]
-        summary = summarize_type1(rows, rs)
-        return finalize_type1(summary, rs, F.lit(bound) if bound is not None else None)
+            text = truncate_bound(rows).select(bound_text(F.col("__truncated_through"))).first()[0]
+        return finalize_type1(summarize_type1(rows, rs), rs, bound_value(text, rows.schema[SEQ].dataType))
     per_bucket = spec.extra.get("rows_per_bucket", ROWS_PER_BUCKET)
     return history(dedupe_instants(rows, rs), rs, per_bucket, probe=rows.where(~F.col(TRUNC)))

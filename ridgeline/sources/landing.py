@@ -5,8 +5,8 @@ A *file version* is a path plus its modification time: rewriting a file
 creates a new version. Two sources describe a landing folder:
 
 * :class:`FolderLanding` lists real files (path, time) with the ``binaryFile``
-  source, whose file contents are never read for the listing, and reads the
-  chosen files as text;
+  source, whose file contents are never read for the listing, and reads their
+  lines as text;
 * :class:`ArchivedLanding` works from an archive table with one row per line
   of every file version ever landed (``file_path, file_modified, landed_run,
   line_no, line``). ``as_of(run)`` shows the folder as the listing of that
@@ -31,7 +31,7 @@ VERSION_KEY = ["file_path", "file_modified"]
 def folder_value(path: Column, partition_column: str = PARTITION_COLUMN) -> Column:
     """The ``<partition_column>=<value>`` folder value in a path, as text (never inferred as a date)."""
     raw = F.regexp_extract(path, rf"(?:^|/){partition_column}=([^/]*)/", 1)
-    return F.when(raw != "", F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))).alias(partition_column)
+    return F.when(raw != "", F.try_url_decode(F.regexp_replace(raw, r"\+", "%2B"))).alias(partition_column)
 
 
 class LandingSource:
@@ -45,51 +45,35 @@ class LandingSource:
         """Lines of the given versions: ``file_path, file_modified, _file_name, line``."""
         raise NotImplementedError
 
-    def cap(self, versions: DataFrame) -> DataFrame:
-        """The versions one load may take; by default all of them."""
-        return versions
-
 
 class FolderLanding(LandingSource):
     """A landing folder of real files."""
 
-    def __init__(self, spark: SparkSession, root: str, glob: str = "*.json", max_files: int = 100_000):
+    def __init__(self, spark: SparkSession, root: str, glob: str = "*.json"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.glob = glob
-        self.max_files = max_files
 
-    def versions(self) -> DataFrame:
-        listing = (
-            self.spark.read.format("binaryFile")
-            .option("pathGlobFilter", self.glob)
-            .option("recursiveFileLookup", "true")
-            .load(self.root)
-        )
-        # The text reader reports paths percent-encoded; list them the same way.
-        encoded = F.regexp_replace(F.regexp_replace(F.col("path"), "%", "%25"), " ", "%20")
-        return listing.select(encoded.alias("file_path"), F.col("modificationTime").alias("file_modified"))
+    def _files(self, kind: str) -> DataFrame:
+        files = self.spark.read.format(kind).option("pathGlobFilter", self.glob).option("recursiveFileLookup", "true")
+        return files.load(self.root).withColumns(
+            {"file_path": F.col("_metadata.file_path"), "file_modified": F.col("_metadata.file_modification_time")})
 
-    def cap(self, versions: DataFrame) -> DataFrame:
-        """At most ``max_files`` versions per load, oldest first; the rest wait for the next load."""
-        return versions.orderBy("file_modified", "file_path").limit(self.max_files)
+    def versions(self) -> DataFrame:
+        return self._files("binaryFile").select(*VERSION_KEY)
 
     def lines(self, versions: DataFrame) -> DataFrame:
-        """Read the chosen files as text.
+        """The lines of files that still are the given versions.
 
-        Their paths are handed to the reader, so at most ``max_files`` per load
-        pass through the driver; a longer backlog is taken in several loads.
+        A file rewritten since it was listed gives no lines; its new version
+        belongs to the next load. Only files modified in the span of the given
+        versions are opened, and no list of files passes through the driver.
         """
-        paths = [r["file_path"] for r in versions.select("file_path").collect()]
-        if not paths:
-            return self.spark.createDataFrame([], "file_path string, file_modified timestamp, _file_name string, line string")
-        text = self.spark.read.option("lineSep", "\n").text(paths)
-        return text.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("file_modified"),
-            F.col("_metadata.file_name").alias("_file_name"),
-            F.regexp_replace(F.col("value"), "\r$", "").alias("line"),
-        )
+        first, last = versions.agg(F.min("file_modified"), F.max("file_modified")).first()
+        text = self._files("text").where(F.col("_metadata.file_modification_time").between(F.lit(first), F.lit(last)))
+        lines = text.select(
+            *VERSION_KEY, F.col("_metadata.file_name").alias("_file_name"), F.regexp_replace("value", "\r$", "").alias("line"))
+        return lines.join(versions.select(*VERSION_KEY), VERSION_KEY, "left_semi")
 
 
 class ArchivedLanding(LandingSource):

@@ -1,37 +1,32 @@
-"""Column helpers: exclusions ignore case, the strict variant refuses unknown names."""
+"""Leaving columns out of ride tables."""
 
 import pytest
 
-from ridgeline.functions.columns import column_exists, columns_except, select_except, select_except_strict
+from ridgeline.functions.columns import without
+from ridgeline.jobs.rides import bronze_without_audit, bronze_without_audit_strict
 
 
-@pytest.fixture()
-def xy(spark):
-    return spark.createDataFrame([("1", "a"), ("2", "b")], "x string, y string")
+@pytest.fixture(scope="module")
+def fares(spark):
+    return spark.createDataFrame([(2, 12.5, 3.0)], "VendorID int, fare_amount float, `tip amount` float")
 
 
-def test_except_ignores_unknown_and_case(xy):
-    assert columns_except(xy, ["X", "nope"]) == ["y"]
-    assert columns_except(xy) == ["x", "y"]
-    assert select_except(xy, ["x", "unknown"]).columns == ["y"]
+@pytest.mark.parametrize("strict", [False, True])
+def test_left_out_columns_keep_the_others_in_order(fares, strict):
+    assert without(fares, ["vendorid"], strict).columns == ["fare_amount", "tip amount"]
+    assert without(fares, ["Tip Amount", "FARE_AMOUNT"], strict).first().asDict() == {"VendorID": 2}
+    assert without(fares, None, strict).columns == without(fares, [], strict).columns == fares.columns
 
 
-def test_strict_except(xy):
-    assert select_except_strict(xy, ["x"]).columns == ["y"]
-    assert select_except_strict(xy, None).columns == ["x", "y"]
-    with pytest.raises(RuntimeError, match="unknown"):
-        select_except_strict(xy, ["unknown"])
+def test_names_the_table_lacks(fares):
+    assert without(fares, ["tolls_amount", "VendorID"]).columns == ["fare_amount", "tip amount"]
+    with pytest.raises(ValueError, match="tolls_amount"):
+        without(fares, ["VendorID", "tolls_amount"], strict=True)
 
 
-def test_column_exists(xy):
-    assert column_exists(xy, "x") and column_exists(xy, "y") and column_exists(xy, "X")
-    assert not column_exists(xy, "z")
-
-
-def test_except_keeps_rows_and_order(spark, sf0001):
-    from ridgeline.jobs.rides import bronze_without_audit, bronze_without_audit_strict
-
-    df = bronze_without_audit(spark, sf0001)
-    assert df.columns[0] == "pep_pickup_date_txt" and len(df.columns) == 19
-    assert df.count() == spark.read.parquet(f"{sf0001}/trip_loads.parquet").count()
-    assert bronze_without_audit_strict(spark, sf0001).columns == df.columns
+def test_bronze_without_its_audit_columns(spark, sf0001):
+    rides = bronze_without_audit(spark, sf0001)
+    assert rides.columns[0] == "pep_pickup_date_txt" and len(rides.columns) == 19
+    assert not [c for c in rides.columns if c.startswith("_")]
+    assert rides.count() == spark.read.parquet(f"{sf0001}/trip_loads.parquet").count()
+    assert bronze_without_audit_strict(spark, sf0001).columns == rides.columns
