@@ -8,6 +8,7 @@ import uuid
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ridgeline.operators.changes import ChangeSpec, apply_changes
 from ridgeline.streaming.change_feed import ChangeTarget
@@ -180,3 +181,35 @@ def test_range_split_matches_single_walk_on_small_feeds(spark, changes, ignore_n
     whole = apply_changes(df, ChangeSpec(**base))
     split = apply_changes(df, ChangeSpec(**base, extra={"rows_per_bucket": 2}))
     assert sorted((tuple(r) for r in split.collect()), key=repr) == sorted((tuple(r) for r in whole.collect()), key=repr)
+
+
+@pytest.mark.parametrize("sequence", [lambda: "seq", lambda: "SEQ", lambda: F.col("seq"), lambda: F.col("Seq"), lambda: F.struct("seq", "op")])
+def test_however_the_sequence_is_given_it_opens_no_version(spark, sequence):
+    data = rows(spark, [(1, 1, "A", None, "UPSERT"), (1, 3, "A", None, "UPSERT")])
+    spec = ChangeSpec(keys=["id"], sequence_by=sequence(), except_column_list=["op"], stored_as_scd_type="type2")
+    assert apply_changes(data, spec).count() == 1
+
+
+def test_sequences_without_a_number_in_front_are_walked(spark):
+    data = rows(spark, [(i % 3, None, "A", None, str(i)) for i in range(30)])
+    spec = ChangeSpec(keys=["id"], sequence_by=F.struct("seq", "op"), stored_as_scd_type="type2", extra={"rows_per_bucket": 4})
+    assert apply_changes(data, spec).count() == 3
+
+
+@pytest.mark.parametrize("sequence", [lambda: "at", lambda: F.struct("at", "op")])
+def test_truncates_hold_in_every_time_zone(spark, tmp_path, sequence):
+    changes = spark.sql("""
+        SELECT id, timestamp_micros(1700000000000000L + at) AS at, op
+        FROM VALUES (1, 0, 'UPSERT'), (2, 7200000000, 'UPSERT'), (NULL, 3600000001, 'TRUNCATE') AS t(id, at, op)""")
+    spec = ChangeSpec(keys=["id"], sequence_by=sequence(), apply_as_truncates=TRUNCATES)
+    target = ChangeTarget(spark, str(tmp_path / "t"), spec)
+    target.apply_batch(changes, 0)
+    target.apply_batch(changes.where("id = 1"), 1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            again = ChangeTarget(spark, str(tmp_path / "t"), spec).bind(changes)
+            assert [r.id for r in again.read().collect()] == [r.id for r in apply_changes(changes, spec).collect()] == [2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
