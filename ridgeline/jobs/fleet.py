@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators.changes import ChangeSpec, apply_changes
@@ -44,6 +44,18 @@ BOOKKEEPING = ["change_id", "op", "delivery"]
 AS_OF = dt.datetime(2025, 2, 15, tzinfo=dt.timezone.utc)
 
 
+# The vehicle changes as a landed JSON feed: what its table keeps, and fields that a file may lack.
+FLEET_FEED_SELECT = [
+    "delivery", "change_id", "vehicle_id", "CAST(changed_at AS TIMESTAMP) AS changed_at", "op", "vendor_id", "base_name", "vehicle_status",
+    "seat_count", "wheelchair_ok", "plate", "note", "_processing_date", "_processing_ts", "_file_name", "_rescued_data",
+]
+FLEET_FEED_DROP = ["note", "_rescued_data", "no_such_column"]
+FLEET_FEED_FIELDS = {
+    "vehicle_id": "bigint", "vendor_id": "bigint", "base_name": "string", "vehicle_status": "string", "seat_count": "bigint",
+    "wheelchair_ok": "boolean", "plate": "string", "note": "string",
+}
+
+
 def read_fleet_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/fleet_changes.parquet")
 
@@ -83,6 +95,51 @@ def apply_by_delivery(
     return target.read()
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, how many changes were new, repeated, late or cleared by a reset, to watch the feed's health.
+
+    A vehicle's greatest change time is taken per delivery first, so the windows hold a row for each delivery and not
+    for each change.
+    """
+    changes = read_fleet_changes(spark, data_dir)
+    resets = F.max(F.when(F.expr(IS_TRUNCATE), F.col(SEQUENCE)))
+    upto = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, 0)
+    deliveries = changes.groupBy("delivery").agg(F.count("*").alias("changes"), resets.alias("reset")).withColumn("reset", F.max("reset").over(upto))
+    before = Window.partitionBy("vehicle").orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+    newest = changes.where(~F.expr(IS_TRUNCATE)).groupBy(F.struct(*KEY).alias("vehicle"), "delivery").agg(F.max(SEQUENCE).alias("newest"))
+    newest = newest.select("vehicle", "delivery", F.max("newest").over(before).alias("earlier"))
+
+    first = changes.groupBy("change_id").agg(F.min(F.struct("delivery", *KEY, SEQUENCE, "op")).alias("change")).select("change.*")
+    first = first.withColumn("vehicle", F.struct(*KEY)).join(newest, ["vehicle", "delivery"], "left")
+    judged = first.join(deliveries, "delivery").select(
+        "delivery", "changes",
+        F.when(F.expr(IS_TRUNCATE), "new").when(F.col(SEQUENCE) <= F.col("reset"), "ignored").when(F.col(SEQUENCE) < F.col("earlier"), "late").otherwise("new").alias("kind"))
+    counts = judged.groupBy("delivery").agg(F.count("*").alias("firsts"), *[F.count_if(F.col("kind") == kind).alias(kind) for kind in ("new", "late", "ignored")])
+    count = {name: F.coalesce(name, F.lit(0)) for name in ("firsts", "new", "late", "ignored")}
+    return deliveries.join(counts, "delivery", "left").select(
+        "delivery", "changes", count["new"].alias("new_changes"), (F.col("changes") - count["firsts"]).alias("repeated"),
+        count["late"].alias("late"), count["ignored"].alias("ignored"))
+
+
+DELIVERY_AUDIT_SQL = """
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY delivery) > 1 AS again FROM fleet_changes),
+judged AS (
+  SELECT c.delivery, CASE
+    WHEN again THEN 'repeated'
+    WHEN op <> 'TRUNCATE' AND changed_at <= (
+      SELECT max(t.changed_at) FROM fleet_changes t WHERE t.op = 'TRUNCATE' AND t.delivery <= c.delivery) THEN 'ignored'
+    WHEN op <> 'TRUNCATE' AND changed_at < (
+      SELECT max(e.changed_at) FROM fleet_changes e
+      WHERE e.op <> 'TRUNCATE' AND e.delivery < c.delivery AND e.vehicle_id IS NOT DISTINCT FROM c.vehicle_id) THEN 'late'
+    ELSE 'new' END AS kind
+  FROM numbered c)
+SELECT delivery, count(*) AS changes, count(*) FILTER (kind = 'new') AS new_changes, count(*) FILTER (kind = 'repeated') AS repeated,
+       count(*) FILTER (kind = 'late') AS late, count(*) FILTER (kind = 'ignored') AS ignored
+FROM judged GROUP BY delivery
+"""
+
+
 # --------------------------------------------------------------------------- type 1 jobs
 
 

@@ -227,7 +227,8 @@ def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     space = job_space(spark, "silver_stream")
     for _ in range(2):
         stream_silver(_bronze_stream(spark, data_dir), space.path("silver"), space.path("checkpoints/silver"))
-    return spark.read.parquet(space.path("silver")).select(*SILVER_COLUMNS)
+    catalog.register_table(spark, space.table("silver_ny_taxi"), space.path("silver"))
+    return catalog.read_table(spark, space.table("silver_ny_taxi")).select(*SILVER_COLUMNS)
 
 
 def quality_gate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
