@@ -213,3 +213,30 @@ def test_truncates_hold_in_every_time_zone(spark, tmp_path, sequence):
             assert [r.id for r in again.read().collect()] == [r.id for r in apply_changes(changes, spec).collect()] == [2]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("scd", [1, 2])
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path, scd):
+    spec = ChangeSpec(keys=["id"], sequence_by="seq", except_column_list=["op"], stored_as_scd_type=scd)
+    target = ChangeTarget(spark, str(tmp_path / "t"), spec)
+    target.apply_batch(rows(spark, [(i, 1, "A", None, "UPSERT") for i in range(500)]), 0)
+    target.apply_batch(rows(spark, [(7, 2, "B", None, "UPSERT")]), 1)
+    target.apply_batch(rows(spark, []), 2)
+    written = [sorted({p.name for p in v.glob("*/*bucket=*")}) for v in sorted((tmp_path / "t").glob("v=*"))]
+    assert [len(w) for w in written] == [64, 1]
+    again = ChangeTarget(spark, str(tmp_path / "t"), spec).bind(rows(spark, [])).read()
+    assert again.count() == (500 if scd == 1 else 501)
+    assert [r.a for r in again.where("id = 7").orderBy("a").collect()] == (["B"] if scd == 1 else ["A", "B"])
+
+
+def test_one_hot_key_is_spread_over_tasks(spark, tmp_path):
+    size, before = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"
+    target = ChangeTarget(spark, str(tmp_path / "t"), ChangeSpec(keys=["id"], sequence_by="seq", stored_as_scd_type=2))
+    changes = spark.range(60_000, numPartitions=8).selectExpr("1 AS id", "CAST(id AS INT) AS seq", "uuid() AS a", "uuid() AS b", "'UPSERT' AS op")
+    try:
+        spark.conf.set(size, "256KB")
+        target.apply_batch(changes, 0)
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "t").glob("v=*/instants/*bucket=*/part-*.parquet"))) > 3
+    assert target.read().count() == 60_000
