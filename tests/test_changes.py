@@ -223,7 +223,7 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path, scd):
     target.apply_batch(rows(spark, [(7, 2, "B", None, "UPSERT")]), 1)
     target.apply_batch(rows(spark, []), 2)
     written = [sorted({p.name for p in v.glob("*/*bucket=*")}) for v in sorted((tmp_path / "t").glob("v=*"))]
-    assert [len(w) for w in written] == [64, 1]
+    assert [len(w) for w in written] == [target.buckets, 1]
     again = ChangeTarget(spark, str(tmp_path / "t"), spec).bind(rows(spark, [])).read()
     assert again.count() == (500 if scd == 1 else 501)
     assert [r.a for r in again.where("id = 7").orderBy("a").collect()] == (["B"] if scd == 1 else ["A", "B"])
