@@ -26,17 +26,18 @@ Type 1 is computed as a per-key summary of ``max`` aggregates, so map-side
 partial aggregation collapses hot keys before the shuffle and summaries of
 separate batches merge with the same aggregate. Type 2 dedupes per key and
 sequence, then walks each key's changes in sequence order with window
-functions that share one partitioning.
+functions, over ranges of about equal size however the keys are spread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from ridgeline.functions.columns import resolve_names
 from ridgeline.workspace import work_root
@@ -84,7 +85,6 @@ class ChangeSpec:
     stored_as_scd_type: int | str = 1
     track_history_column_list: Sequence[str] | None = None
     track_history_except_column_list: Sequence[str] | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def scd(self) -> int:
@@ -291,207 +291,100 @@ def dedupe_instants(rows: DataFrame, rs: ResolvedSpec) -> DataFrame:
     )
 
 
-def history_from_instants(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
-    """Type 2 versions from deduped changes (one per key and sequence).
-
-    Walks each key's changes in sequence order. Under ``ignore_null_updates`` a
-    NULL takes the latest earlier non-NULL value since the last delete. A change
-    opens a version when none is open or a tracked column differs (NULL equals
-    NULL); otherwise it updates the open version in place. A delete closes it.
-    Each version is reported from its latest change. All windows share one
-    key partitioning and one sort.
-    """
-    keys = [q(k) for k in rs.keys]
-    by_key = Window.partitionBy(*keys).orderBy(F.col(SEQ))
-    running = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    df = instants
-    if rs.ignore_nulls:
-        filled = []
-        for c in rs.payload:
-            carrier = F.when(F.col(DEL), F.struct(F.lit(None).cast(df.schema[c].dataType).alias("v"))).when(
-                q(c).isNotNull(), F.struct(q(c).alias("v"))
-            )
-            filled.append(F.last(carrier, ignorenulls=True).over(running)["v"].alias(c))
-        df = df.select(*keys, F.col(SEQ), F.col(DEL), *filled)
-
-    tracked = F.struct(*[q(c) for c in rs.tracked]) if rs.tracked else F.lit(0)
-    prev_tracked = F.lag(tracked).over(by_key)
-    prev_del = F.lag(F.col(DEL)).over(by_key)
-    opens = ~F.col(DEL) & (prev_del.isNull() | prev_del | ~tracked.eqNullSafe(prev_tracked))
-    df = df.withColumn("__opens", opens)
-    nxt_opens = F.lead(F.col("__opens")).over(by_key)
-    nxt_del = F.lead(F.col(DEL)).over(by_key)
-    df = df.select(
-        "*",
-        F.max(F.when(F.col("__opens"), F.col(SEQ))).over(running).alias(VALID_FROM),
-        F.lead(F.col(SEQ)).over(by_key).alias(VALID_TO),
-        (nxt_opens.isNull() | nxt_opens | nxt_del).alias("__closes"),
-    )
-    return df.where(~F.col(DEL) & F.col("__closes")).select(*[q(c) for c in rs.stored], VALID_FROM, VALID_TO)
-
-
-# --------------------------------------------------------------------------- type 2 over hot keys
-
-# Target number of changes per (key, sequence range) task of the history walk,
-# and the most ranges the sequence axis is cut into.
-ROWS_PER_BUCKET = 2_000_000
-BUCKET = "__bucket"
+#: The range of changes, in (key, sequence) order, that a change is walked in.
+RANGE = "__range"
 KEY = "__key"
 
 
-def _sequence_number(seq: Column, data_type: T.DataType) -> Column | None:
-    """A double that never decreases as the sequence grows, or None when there is none to take."""
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(seq.cast("timestamp")).cast("double")
-    if isinstance(data_type, T.DateType):
-        return F.unix_date(seq).cast("double")
-    if isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-                              T.DecimalType, T.BooleanType)):
-        return seq.cast("double")
-    if isinstance(data_type, T.StructType) and data_type.fields:
-        first = data_type.fields[0]
-        inner = _sequence_number(seq[first.name], first.dataType)
-        return None if inner is None else F.coalesce(inner, F.lit(float("-inf")))
-    return None
-
-
-def sequence_bounds(rows: DataFrame, count: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> list[float] | None:
-    """Cut points that split the sequence axis into ranges of about ``rows_per_bucket`` changes.
-
-    ``rows`` are the changes (or a cheaper superset read straight from the
-    source) and ``count`` their number. One global aggregation gives
-    approximate quantiles of the sequence; only those numbers reach the driver. None means one range is enough, or the sequence has no
-    numeric order to cut.
-    """
-    buckets = -(-count // max(1, rows_per_bucket))
-    number = _sequence_number(F.col(SEQ), rows.schema[SEQ].dataType)
-    if buckets <= 1 or number is None:
-        return None
-    probes = [i / buckets for i in range(1, buckets)]
-    quantiles = rows.agg(F.percentile_approx(number, probes, max(10_000, 10 * buckets)).alias("q")).collect()[0]["q"] or []
-    return sorted({q for q in quantiles if abs(q) != float("inf")}) or None
-
-
-def _with_buckets(instants: DataFrame, bounds: list[float]) -> DataFrame:
-    from pyspark.ml.feature import Bucketizer
-
-    number = _sequence_number(F.col(SEQ), instants.schema[SEQ].dataType)
-    splits = [float("-inf"), *[b for b in bounds if b not in (float("-inf"), float("inf"))], float("inf")]
-    numbered = instants.withColumn("__number", number)
-    bucketed = Bucketizer(splits=splits, inputCol="__number", outputCol="__b", handleInvalid="keep").transform(numbered)
-    return bucketed.withColumn(BUCKET, F.col("__b").cast("int")).drop("__number", "__b")
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by checkpointing to the session's checkpoint folder.
 
     Later steps read the written rows instead of recomputing the shuffle that
-    made them; the partitioning survives the checkpoint.
+    made them.
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def history_over_ranges(instants: DataFrame, rs: ResolvedSpec, bounds: list[float]) -> DataFrame:
-    """The same versions as :func:`history_from_instants`, with each key's walk split by sequence range.
+def cut_into_ranges(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
+    """The changes with the number of their range; ranges follow each other in (key, sequence) order."""
+    keyed = instants.withColumn(KEY, F.struct(*[q(k) for k in rs.keys]))
+    return materialize(keyed.repartitionByRange(KEY, SEQ).withColumn(RANGE, F.spark_partition_id()))
 
-    A key holding a large share of all changes is cut into ranges of the
-    sequence axis, so no task walks more than about one range. Each range is
-    walked locally; what crosses a range edge (the NULL-filling carrier, the
-    previous change, the version start, the next change) is carried by small
-    per-range summaries, windowed over ranges and joined back on the range.
-    """
-    keys = [q(k) for k in rs.keys]
-    df = _with_buckets(instants.withColumn(KEY, F.struct(*keys)), bounds)
-    part = [F.col(KEY), F.col(BUCKET)]
-    local = Window.partitionBy(*part).orderBy(F.col(SEQ))
-    local_run = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranges = Window.partitionBy(F.col(KEY)).orderBy(F.col(BUCKET))
-    before = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    df = materialize(df.repartition(*part))
 
+def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
+    """Type 2 versions from deduped changes (one per key and sequence).
+
+    Walks each key's changes in sequence order. Under ``ignore_null_updates`` a
+    NULL takes the latest earlier non-NULL value since the last delete. A change
+    opens a version when none is open or a tracked column differs (NULL equals
+    NULL); otherwise it updates the open version in place. A delete closes it.
+    Each version is reported from its latest change.
+
+    The changes are first cut into ranges of about equal size in (key,
+    sequence) order, so a key with many changes spans several ranges and no
+    task walks more than one. What crosses the edge of a range (the value that
+    fills NULLs, the previous change, the version's start, the next change) is
+    taken from one summary row per key and range.
+    """
+    df = cut_into_ranges(instants, rs)
+    by_sequence = Window.partitionBy(KEY, RANGE).orderBy(SEQ)
+    so_far = by_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_range = Window.partitionBy(KEY).orderBy(RANGE)
+    earlier_ranges = by_range.rowsBetween(Window.unboundedPreceding, -1)
     if rs.ignore_nulls:
-        carriers = []
-        for i, c in enumerate(rs.payload):
-            carrier = F.when(F.col(DEL), F.struct(F.lit(None).cast(df.schema[c].dataType).alias("v"))).when(
-                q(c).isNotNull(), F.struct(q(c).alias("v"))
-            )
-            carriers.append(F.last(carrier, ignorenulls=True).over(local_run).alias(f"__c{i}"))
-        df = df.select(KEY, BUCKET, *keys, SEQ, DEL, *carriers)
-        last_row = F.max(F.struct(F.col(SEQ), *[F.col(f"__c{i}") for i in range(len(rs.payload))]))
-        fin = df.groupBy(KEY, BUCKET).agg(last_row.alias("__last"))
-        incoming = fin.select(
-            KEY, BUCKET,
-            *[F.last(F.col("__last")[f"__c{i}"], ignorenulls=True).over(before).alias(f"__in{i}")
-              for i in range(len(rs.payload))],
-        )
-        df = df.join(incoming, [KEY, BUCKET], "left").select(
-            KEY, BUCKET, *keys, SEQ, DEL,
-            *[F.coalesce(F.col(f"__c{i}"), F.col(f"__in{i}"))["v"].alias(c) for i, c in enumerate(rs.payload)],
-        )
+        df = _fill_nulls(df, rs, so_far, earlier_ranges)
 
     tracked = F.struct(*[q(c) for c in rs.tracked]) if rs.tracked else F.lit(0)
-    df = df.withColumn("__t", tracked)
-    lag_t, lag_d = F.lag(F.col("__t")).over(local), F.lag(F.col(DEL)).over(local)
-    df = df.select(
-        "*",
-        F.lag(F.col(SEQ)).over(local).isNull().alias("__first"),
-        (~F.col(DEL) & (lag_d | ~F.col("__t").eqNullSafe(lag_t))).alias("__opens_local"),
-    )
-    edge = F.struct(F.col(SEQ).alias("s"), F.col(DEL).alias("d"), F.col("__t").alias("t"))
-    summary = df.groupBy(KEY, BUCKET).agg(
-        F.min(edge).alias("__first_row"),
-        F.max(edge).alias("__last_row"),
-        F.max(F.when(~F.col("__first") & F.col("__opens_local"), F.col(SEQ))).alias("__max_open"),
-    )
-    prev_last = F.lag(F.col("__last_row")).over(ranges)
-    first = F.col("__first_row")
-    first_opens = ~first["d"] & (prev_last.isNull() | prev_last["d"] | ~first["t"].eqNullSafe(prev_last["t"]))
-    summary = summary.withColumn("__first_opens", first_opens)
-    summary = summary.withColumn(
-        "__range_open", F.greatest(F.col("__max_open"), F.when(F.col("__first_opens"), first["s"]))
-    )
-    edges = summary.select(
-        KEY, BUCKET, "__first_opens",
-        F.max(F.col("__range_open")).over(before).alias("__open_before"),
-        F.lead(first["s"]).over(ranges).alias("__next_seq"),
-        F.lead(F.col("__first_opens")).over(ranges).alias("__next_opens"),
-        F.lead(first["d"]).over(ranges).alias("__next_del"),
-    )
-    df = df.join(edges, [KEY, BUCKET], "left")
-    df = df.withColumn("__opens", F.when(F.col("__first"), F.col("__first_opens")).otherwise(F.col("__opens_local")))
-    nxt_seq = F.lead(F.col(SEQ)).over(local)
-    df = df.select(
-        "*",
-        F.coalesce(F.max(F.when(F.col("__opens"), F.col(SEQ))).over(local_run), F.col("__open_before")).alias(
-            VALID_FROM
-        ),
-        F.coalesce(nxt_seq, F.col("__next_seq")).alias(VALID_TO),
-        F.when(nxt_seq.isNull(), F.col("__next_seq").isNull() | F.col("__next_opens") | F.col("__next_del"))
-        .otherwise(F.lead(F.col("__opens")).over(local) | F.lead(F.col(DEL)).over(local))
-        .alias("__closes"),
-    )
-    return df.where(~F.col(DEL) & F.col("__closes")).select(*[q(c) for c in rs.stored], VALID_FROM, VALID_TO)
+    change = F.struct(F.col(SEQ).alias("seq"), F.col(DEL).alias("deletes"), tracked.alias("tracked"))
+    df = df.withColumn("__change", change).withColumn("__before", F.lag("__change").over(by_sequence))
+    df = df.withColumn("__opens", F.when(F.col("__before").isNotNull(), _opens(F.col("__change"), F.col("__before"))))
+
+    edges = df.groupBy(KEY, RANGE).agg(
+        F.min("__change").alias("__first"), F.max("__change").alias("__last"),
+        F.max(F.when(F.col("__opens"), F.col(SEQ))).alias("__opened"))
+    edges = edges.withColumn("__first_opens", _opens(F.col("__first"), F.lag("__last").over(by_range)))
+    opened = F.coalesce("__opened", F.when(F.col("__first_opens"), F.col("__first.seq")))
+    edges = edges.select(
+        KEY, RANGE, "__first_opens",
+        F.max(opened).over(earlier_ranges).alias("__open_since"),
+        F.lead(F.struct(F.col("__first.seq").alias("seq"), _ends_version("__first_opens", "__first.deletes").alias("ends"))).over(by_range).alias("__after"))
+
+    df = df.join(edges, [KEY, RANGE]).withColumn("__opens", F.coalesce("__opens", "__first_opens"))
+    following = F.lead(F.struct(F.col(SEQ).alias("seq"), _ends_version("__opens", DEL).alias("ends"))).over(by_sequence)
+    versions = df.select(
+        *[q(c) for c in rs.stored], DEL,
+        F.coalesce(F.max(F.when(F.col("__opens"), F.col(SEQ))).over(so_far), "__open_since").alias(VALID_FROM),
+        F.coalesce(following, "__after").alias("__next"))
+    latest = ~F.col(DEL) & F.coalesce("__next.ends", F.lit(True))
+    return versions.where(latest).select(*[q(c) for c in rs.stored], VALID_FROM, F.col("__next.seq").alias(VALID_TO))
+
+
+def _opens(change: Column, before: Column) -> Column:
+    """Whether a change opens a version, given the key's change before it (NULL if none)."""
+    return ~change["deletes"] & (before.isNull() | before["deletes"] | ~change["tracked"].eqNullSafe(before["tracked"]))
+
+
+def _ends_version(opens: str, deletes: str) -> Column:
+    """Whether a change ends the version open before it."""
+    return F.col(opens) | F.col(deletes)
 
 
-def history(
-    instants: DataFrame, rs: ResolvedSpec, rows_per_bucket: int = ROWS_PER_BUCKET, probe: DataFrame | None = None
-) -> DataFrame:
-    """Type 2 versions, walking keys whole when the data is small and by sequence range when not.
+def _fill_nulls(df: DataFrame, rs: ResolvedSpec, so_far: WindowSpec, earlier_ranges: WindowSpec) -> DataFrame:
+    """Each NULL of the payload replaced by the key's latest earlier value since its last delete.
 
-    ``probe`` is what the size is taken from: by default the deduped changes,
-    or a cheaper superset such as the source rows before deduping, which only
-    needs a scan.
+    A value travels in a struct, so that the NULL a delete leaves is told apart
+    from a column that an update didn't mention.
     """
-    probe = instants if probe is None else probe
-    count = probe.count()
-    if count <= rows_per_bucket:
-        return history_from_instants(instants, rs)
-    bounds = sequence_bounds(probe, count, rows_per_bucket)
-    if bounds is None:
-        return history_from_instants(instants, rs)
-    return history_over_ranges(instants, rs, bounds)
+    slots = {c: f"__fill{i}" for i, c in enumerate(rs.payload)}
+    known = [F.when(F.col(DEL) | q(c).isNotNull(), F.struct(q(c).alias("value"))).alias(slot) for c, slot in slots.items()]
+    df = df.select("*", *known)
+    df = df.withColumns({slot: F.last(slot, ignorenulls=True).over(so_far) for slot in slots.values()})
+    at_end = df.groupBy(KEY, RANGE).agg(F.max_by(F.struct(*slots.values()), SEQ).alias("__end"))
+    carried = at_end.select(
+        KEY, RANGE, *[F.last(F.col("__end")[slot], ignorenulls=True).over(earlier_ranges).alias(f"{slot}_before") for slot in slots.values()])
+    filled = {c: F.coalesce(slot, f"{slot}_before")["value"] for c, slot in slots.items()}
+    return df.join(carried, [KEY, RANGE]).select(KEY, RANGE, *[q(k) for k in rs.keys], SEQ, DEL, *[v.alias(c) for c, v in filled.items()])
 
 
 # --------------------------------------------------------------------------- batch entry point
@@ -506,5 +399,4 @@ def apply_changes(source: DataFrame, spec: ChangeSpec) -> DataFrame:
         if rs.has_truncates:
             text = truncate_bound(rows).select(bound_text(F.col("__truncated_through"))).first()[0]
         return finalize_type1(summarize_type1(rows, rs), rs, bound_value(text, rows.schema[SEQ].dataType))
-    per_bucket = spec.extra.get("rows_per_bucket", ROWS_PER_BUCKET)
-    return history(dedupe_instants(rows, rs), rs, per_bucket, probe=rows.where(~F.col(TRUNC)))
+    return history(dedupe_instants(rows, rs), rs)

@@ -6,11 +6,13 @@ import random
 import uuid
 
 import pytest
-from hypothesis import given, settings
+from conftest import assert_same_rows
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ridgeline.operators.changes import ChangeSpec, apply_changes
+from ridgeline.jobs import fleet
+from ridgeline.operators.changes import RANGE, ChangeSpec, apply_changes, cut_into_ranges, dedupe_instants, prepare, resolve
 from ridgeline.streaming.change_feed import ChangeTarget
 
 SCHEMA = "id int, seq int, a string, b string, op string"
@@ -156,31 +158,65 @@ def test_incremental_equals_batch_for_any_split(spark, changes, seed):
         assert sorted((tuple(r) for r in target.read().collect()), key=repr) == batch
 
 
-# ----------------------------------------------------------------- hot keys split by sequence range
+# ----------------------------------------------------------------- walks cut into ranges
 
 
-def test_range_split_history_matches_whole_key_walk(spark, sf001):
-    from conftest import assert_same_rows
+@pytest.fixture
+def many_ranges(spark):
+    """Keeps even the smallest feed in as many ranges as there are shuffle partitions."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
 
-    from ridgeline.jobs import fleet
 
-    changes = fleet.upserts_and_deletes(fleet.read_fleet_changes(spark, sf001))
-    for ignore_nulls, sql in ((False, fleet.VEHICLE_HISTORY_SQL), (True, fleet.VEHICLE_HISTORY_IGNORING_NULLS_SQL)):
-        spec = ChangeSpec(keys=["vehicle_id"], sequence_by="changed_at", apply_as_deletes=fleet.IS_DELETE,
-                          except_column_list=fleet.BOOKKEEPING, stored_as_scd_type=2,
-                          ignore_null_updates=ignore_nulls, extra={"rows_per_bucket": 40})
-        assert assert_same_rows(apply_changes(changes, spec), sql, sf001) > 0
+def replay_type2(changes, ignore_nulls):
+    """Row-by-row replay of one version after another, the definition the Spark job must match."""
+    out = []
+    for key in {c[0] for c in changes}:
+        open_version, payload = None, (None, None)
+        for seq in sorted({c[1] for c in changes if c[0] == key}):
+            at = [c for c in changes if c[:2] == (key, seq)]
+            if any(c[4] == "DELETE" for c in at):
+                if open_version:
+                    out.append((*open_version, seq))
+                open_version, payload = None, (None, None)
+                continue
+            if ignore_nulls:
+                new = tuple(max((c[i] for c in at if c[i] is not None), default=payload[i - 2]) for i in (2, 3))
+            else:
+                new = max((c[2:4] for c in at), key=lambda values: [(v is not None, v) for v in values])
+            if open_version and new != payload:
+                out.append((*open_version, seq))
+            since = open_version[4] if open_version and new == payload else seq
+            open_version, payload = (key, seq, *new, since), new
+        if open_version:
+            out.append((*open_version, None))
+    return sorted(out, key=repr)
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(change, min_size=1, max_size=14), st.booleans())
-def test_range_split_matches_single_walk_on_small_feeds(spark, changes, ignore_nulls):
-    df = rows(spark, changes)
-    base = dict(keys=["id"], sequence_by="seq", except_column_list=["op"], stored_as_scd_type=2,
-                apply_as_deletes=DELETES, ignore_null_updates=ignore_nulls)
-    whole = apply_changes(df, ChangeSpec(**base))
-    split = apply_changes(df, ChangeSpec(**base, extra={"rows_per_bucket": 2}))
-    assert sorted((tuple(r) for r in split.collect()), key=repr) == sorted((tuple(r) for r in whole.collect()), key=repr)
+def test_type2_matches_replay_across_ranges(spark, many_ranges, changes, ignore_nulls):
+    assert history(rows(spark, changes), ignore_null_updates=ignore_nulls) == replay_type2(changes, ignore_nulls)
+
+
+@pytest.mark.parametrize("ignore_nulls", [False, True])
+def test_histories_cut_into_ranges_match_sql(spark, many_ranges, sf001, ignore_nulls):
+    changes = fleet.upserts_and_deletes(fleet.read_fleet_changes(spark, sf001))
+    spec = ChangeSpec(keys=["vehicle_id"], sequence_by="changed_at", apply_as_deletes=fleet.IS_DELETE,
+                      except_column_list=fleet.BOOKKEEPING, stored_as_scd_type=2, ignore_null_updates=ignore_nulls)
+    sql = fleet.VEHICLE_HISTORY_IGNORING_NULLS_SQL if ignore_nulls else fleet.VEHICLE_HISTORY_SQL
+    assert assert_same_rows(apply_changes(changes, spec), sql, sf001) > 0
+
+
+def test_a_busy_key_is_walked_in_several_ranges(spark, many_ranges):
+    data = spark.range(4000).selectExpr("1 AS id", "CAST(id AS STRING) AS seq", "id DIV 2 AS a")
+    spec = ChangeSpec(keys=["id"], sequence_by="seq", stored_as_scd_type=2)
+    rs = resolve(data, spec)
+    cut = cut_into_ranges(dedupe_instants(prepare(data, spec, rs), rs), rs)
+    assert cut.groupBy(RANGE).count().where("count < 1500").count() > 3
 
 
 @pytest.mark.parametrize("sequence", [lambda: "seq", lambda: "SEQ", lambda: F.col("seq"), lambda: F.col("Seq"), lambda: F.struct("seq", "op")])
@@ -190,9 +226,9 @@ def test_however_the_sequence_is_given_it_opens_no_version(spark, sequence):
     assert apply_changes(data, spec).count() == 1
 
 
-def test_sequences_without_a_number_in_front_are_walked(spark):
+def test_sequences_without_a_number_in_front_are_walked(spark, many_ranges):
     data = rows(spark, [(i % 3, None, "A", None, str(i)) for i in range(30)])
-    spec = ChangeSpec(keys=["id"], sequence_by=F.struct("seq", "op"), stored_as_scd_type="type2", extra={"rows_per_bucket": 4})
+    spec = ChangeSpec(keys=["id"], sequence_by=F.struct("seq", "op"), stored_as_scd_type="type2")
     assert apply_changes(data, spec).count() == 3
 
 
