@@ -42,11 +42,6 @@ def processing_date(clock: dt.datetime | Column | None = None) -> Column:
     return utc_date_text(clock_column(clock)).alias("_processing_date")
 
 
-def file_name_from_metadata() -> Column:
-    """``_file_name`` of a row read by a file source: its file's last path segment."""
-    return F.col("_metadata.file_name").alias("_file_name")
-
-
 def file_name_from_path(path: Column) -> Column:
     """``_file_name`` from a plain path: last segment, with spaces written ``%20``."""
     return F.regexp_replace(F.substring_index(path, "/", -1), " ", "%20").alias("_file_name")

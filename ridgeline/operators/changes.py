@@ -40,7 +40,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import WindowSpec
 
 from ridgeline.functions.columns import resolve_names
-from ridgeline.workspace import work_root
+from ridgeline.workspace import written
 
 SEQ = "__seq"
 DEL = "__is_delete"
@@ -296,20 +296,10 @@ RANGE = "__range"
 KEY = "__key"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing to the session's checkpoint folder.
-
-    Later steps read the written rows instead of recomputing the shuffle that
-    made them.
-    """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def cut_into_ranges(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
     """The changes with the number of their range; ranges follow each other in (key, sequence) order."""
     keyed = instants.withColumn(KEY, F.struct(*[q(k) for k in rs.keys]))
-    return materialize(keyed.repartitionByRange(KEY, SEQ).withColumn(RANGE, F.spark_partition_id()))
+    return written(keyed.repartitionByRange(KEY, SEQ).withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
 def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:

@@ -31,17 +31,6 @@ BRONZE_COLUMNS = [PARTITION_COLUMN, *RIDE_COLUMNS, "_processing_date", "_process
 SILVER_COLUMNS = [PARTITION_COLUMN, *RIDE_COLUMNS, "is_short_ride", *SILVER_AUDIT_COLUMNS]
 
 
-def bronze_rides(landed: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
-    """Bronze rows from parsed landed rows that carry ``_file_name``: stamp the load time."""
-    return landed.select(
-        PARTITION_COLUMN,
-        *RIDE_COLUMNS,
-        processing_date(clock),
-        processing_ts(clock),
-        "_file_name",
-    )
-
-
 def silver_rides(bronze: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
     """Silver rows: ride fields unchanged, the short-ride flag, and re-stamped audit columns."""
     return bronze.select(

@@ -72,11 +72,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def clustered(df: DataFrame, cluster_by: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort by the cluster columns, so every file covers a narrow key range."""
+def clustered(df: DataFrame, cluster_by: Sequence[str], partition_cols: Sequence[str] | None = None) -> DataFrame:
+    """Range-partition and sort by the cluster columns, so every file covers a narrow key range.
+
+    Rows with equal cluster columns are told apart by a hash of the row, so a
+    key that holds many rows is spread over several files.
+    """
     cols = [F.col(f"`{c}`") for c in cluster_by]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    return ranged.sortWithinPartitions(*cols)
+    hashed = [F.col(f"`{name}`") for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return df.repartitionByRange(*cols, F.xxhash64(*hashed)).sortWithinPartitions(*[F.col(f"`{c}`") for c in partition_cols or []], *cols)
 
 
 def write_table(
@@ -89,7 +93,9 @@ def write_table(
 ) -> None:
     """Write ``df`` to the named Parquet table, with its partition and cluster layout."""
     if cluster_by:
-        df = clustered(df, cluster_by)
+        df = clustered(df, cluster_by, partition_cols)
+    elif partition_cols:
+        df = df.hint("rebalance", *partition_cols)  # a folder's rows together, a large folder's in several tasks
     writer = df.write.mode(mode).format("parquet")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
@@ -106,7 +112,7 @@ def insert_into(df: DataFrame, name: str, cluster_by: Sequence[str] | None = Non
     data_cols = [f for f in target.fields if f.name not in parts]
     ordered = conform(df, T.StructType(data_cols + [target[p] for p in parts]))
     if cluster_by:
-        ordered = clustered(ordered, cluster_by)
+        ordered = clustered(ordered, cluster_by, parts)
     ordered.write.insertInto(quote(name), overwrite=overwrite)
 
 

@@ -83,7 +83,7 @@ class DeclaredTable:
             parts = list(self.partition_cols or [])
             cluster = list(self.cluster_by or [])
             if cluster:
-                kept = kept.repartitionByRange(*[F.col(c) for c in cluster]).sortWithinPartitions(*parts, *cluster)
+                kept = catalog.clustered(kept, cluster, parts)
             table_cols = [c.name for c in spark.table(catalog.quote(self.name)).schema.fields]
             kept.select(*table_cols).write.insertInto(catalog.quote(self.name))
             batch = self._batches

@@ -258,7 +258,7 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path, scd):
     target.apply_batch(rows(spark, [(i, 1, "A", None, "UPSERT") for i in range(500)]), 0)
     target.apply_batch(rows(spark, [(7, 2, "B", None, "UPSERT")]), 1)
     target.apply_batch(rows(spark, []), 2)
-    written = [sorted({p.name for p in v.glob("*/*bucket=*")}) for v in sorted((tmp_path / "t").glob("v=*"))]
+    written = [sorted({p.name for p in v.glob("*bucket=*")}) for v in sorted((tmp_path / "t").glob("v=*"))]
     assert [len(w) for w in written] == [target.buckets, 1]
     again = ChangeTarget(spark, str(tmp_path / "t"), spec).bind(rows(spark, [])).read()
     assert again.count() == (500 if scd == 1 else 501)
@@ -274,5 +274,5 @@ def test_one_hot_key_is_spread_over_tasks(spark, tmp_path):
         target.apply_batch(changes, 0)
     finally:
         spark.conf.set(size, before)
-    assert len(list((tmp_path / "t").glob("v=*/instants/*bucket=*/part-*.parquet"))) > 3
+    assert len(list((tmp_path / "t").glob("v=*/*bucket=*/part-*.parquet"))) > 3
     assert target.read().count() == 60_000

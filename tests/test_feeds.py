@@ -31,5 +31,18 @@ def test_each_run_appends_new_files_to_the_named_table(spark, tmp_path):
         [("2025-01-01", 1, " É ", None, None)] * 2 + [("2025-01-01", None, None, None, "{cut off"), ("07", 2, None, 1.5, None)], key=repr)
 
 
+def test_nothing_is_lost_to_a_schema_inferred_from_some_files(spark, tmp_path):
+    ensure_schema(spark, "sampled_test", str(tmp_path / "catalog"))
+    for i in range(40):
+        land(tmp_path / "in" / f"day={i}", "a.json", [{"id": i}])
+    land(tmp_path / "in" / "day=odd", "b.json", [{"id": "x7"}, {"id": 7, "more": 1}, {"id": None}])
+    feed = Feed(str(tmp_path / "in"), "day", schema="id bigint", select=["id", "_rescued_data"])
+    load_feed(spark, feed, "sampled_test.given", str(tmp_path / "given"))
+    got = spark.table("sampled_test.given").where("id IS NULL OR _rescued_data IS NOT NULL").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(None, '{"id": "x7"}'), (7, '{"id": 7, "more": 1}'), (None, None)], key=repr)
+    load_feed(spark, Feed(feed.path, "day", inferred_share=0.2), "sampled_test.sampled", str(tmp_path / "sampled"))
+    assert spark.table("sampled_test.sampled").count() == 43
+
+
 def test_delivery_audit_matches_sql(spark, sf0001):
     assert assert_same_rows(fleet.delivery_audit(spark, sf0001), fleet.DELIVERY_AUDIT_SQL, sf0001) > 50
