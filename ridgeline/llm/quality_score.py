@@ -8,7 +8,9 @@ compresses well with either dictionary, so the calibration also sees the
 compression ratio and the length.
 
 Half of the labelled sample fills the dictionaries and the other half fits the
-calibration. Empty and null texts get a score like any other. Without labels,
+calibration, where each document counts for all those of its label that it was
+drawn from: scores follow the shares of good and bad among all labels, however
+large the corpus. Empty and null texts get a score like any other. Without labels,
 every score is 0.5.
 """
 
@@ -22,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from ridgeline.llm.logistic import Calibration, calibrate
-from ridgeline.llm.texts import accepted, per_document, sample_texts
+from ridgeline.llm.texts import accepted, per_document, sample_texts, sampled_from
 
 #: Labelled documents of each label to learn from, and bytes of each dictionary.
 SAMPLE_ROWS = 3000
@@ -65,12 +67,13 @@ def compressed_sizes(texts: list[str], good: bytes, bad: bytes) -> np.ndarray:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> SizeModel:
     """Learns from up to ``sample_rows`` documents of each value of ``labels.quality``."""
-    return fit_sizes(*sample_texts(docs, labels, "quality", sample_rows))
+    texts, label = sample_texts(docs, labels, "quality", sample_rows)
+    return fit_sizes(texts, label, sampled_from(labels, "quality", sample_rows)[label.astype(int)])
 
 
-def fit_sizes(texts: list[str], label: np.ndarray) -> SizeModel:
+def fit_sizes(texts: list[str], label: np.ndarray, counts: np.ndarray) -> SizeModel:
     good, bad = (dictionary([t for t, y in zip(texts[::2], label[::2], strict=True) if y == value]) for value in (1, 0))
-    return SizeModel(good, bad, calibrate(compressed_sizes(texts[1::2], good, bad), label[1::2]))
+    return SizeModel(good, bad, calibrate(compressed_sizes(texts[1::2], good, bad), label[1::2], counts[1::2]))
 
 
 def score_quality(docs: DataFrame, model: SizeModel) -> DataFrame:

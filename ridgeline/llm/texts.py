@@ -137,6 +137,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     return docs.select("doc_id", "text").join(ids, "doc_id").select("text", "label")
 
 
+def sampled_from(labels: DataFrame, label: str, rows: int) -> np.ndarray:
+    """How many labelled documents each one in the sample stands for, by label: above 1 once there are more than ``rows``."""
+    counts = dict(labels.where(~held_out()).groupBy(label).count().collect())
+    return np.array([max(1.0, counts.get(value, 0) / max(1, rows)) for value in (0, 1)])
+
+
 def sample_texts(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[list[str], np.ndarray]:
     """The labelled sample on the driver, in an order that mixes the labels and is the same in every run."""
     found = [(zlib.crc32((r.text or "").encode()), r.text or "", r.label) for r in labelled_sample(docs, labels, label, rows).collect()]
