@@ -2,7 +2,9 @@
 
 A text compresses better with a dictionary of texts that resemble it. Two
 Zstandard dictionaries are built, one from texts labelled good and one from
-texts labelled bad. A document's score comes from the difference between its
+texts labelled bad, each from the whole length of its texts. Documents are
+compressed in pieces, since Zstandard can't refer to a dictionary from far
+behind it, and the sizes added up. A document's score comes from the difference between its
 two compressed sizes, as a share of the smaller. Text that repeats itself
 compresses well with either dictionary, so the calibration also sees the
 compression ratio and the length.
@@ -30,6 +32,13 @@ from ridgeline.llm.texts import accepted, per_document, sample_texts, sampled_fr
 SAMPLE_ROWS = 3000
 DICTIONARY_BYTES = 256 << 10
 LEVEL = 3
+#: Documents are compressed in pieces of this size, well below the window in which a dictionary can be referred to.
+PIECE_BYTES = 64 << 10
+#: Texts larger than a dictionary are cut into pieces, and the dictionary is made of segments chosen among them.
+SEGMENT_BYTES = 1 << 10
+TRAINING_PIECE_BYTES = 4 << 10
+#: Training takes some ten times the memory of its pieces. Longer texts give evenly spaced pieces, about as many bytes as this.
+TRAINING_BYTES = 32 << 20
 
 
 class SizeModel(NamedTuple):
@@ -43,23 +52,38 @@ class SizeModel(NamedTuple):
 
 
 def dictionary(texts: list[str]) -> bytes:
-    """Equal shares of all texts, up to the size of a dictionary."""
-    share = max(256, DICTIONARY_BYTES // max(1, len(texts)))
-    return b"\n".join(text.encode()[:share] for text in texts)[:DICTIONARY_BYTES]
+    """All texts if they fit, or else the segments that have most in common with the rest of them."""
+    data = [text.encode() for text in texts]
+    total = sum(map(len, data)) + len(data)
+    if total <= DICTIONARY_BYTES:
+        return b"\n".join(data)
+    step = -(-total // TRAINING_BYTES)
+    spread = [piece for i, text in enumerate(data) for piece in spaced(pieces(text, TRAINING_PIECE_BYTES), i, step)]
+    return zstandard.train_dictionary(DICTIONARY_BYTES, spread, k=SEGMENT_BYTES, d=8).as_bytes()
+
+
+def spaced(items: list[bytes], start: int, step: int) -> list[bytes]:
+    """Every ``step``-th item and at least one, from a place that moves with ``start``."""
+    return items[start % min(step, len(items)) :: step]
+
+
+def pieces(data: bytes, size: int) -> list[bytes]:
+    """The data cut into consecutive pieces; at least one, which may be empty."""
+    return [data[start : start + size] for start in range(0, max(1, len(data)), size)]
 
 
 def compressed_sizes(texts: list[str], good: bytes, bad: bytes) -> np.ndarray:
     """Per text: the size difference, the log of the compression ratio, and the log of the length."""
     compressors = []
     for content in (good, bad):
-        trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(content) > 8 else None
+        trained = zstandard.ZstdCompressionDict(content) if len(content) > 8 else None
         if trained:
             trained.precompute_compress(level=LEVEL)
         compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=trained, write_content_size=False))
     rows = np.zeros((len(texts), 3))
     for row, text in zip(rows, texts, strict=True):
         data = text.encode()
-        with_good, with_bad = (len(c.compress(data)) for c in compressors)
+        with_good, with_bad = (sum(len(c.compress(piece)) for piece in pieces(data, PIECE_BYTES)) for c in compressors)
         least = min(with_good, with_bad)
         row[:] = (with_bad - with_good) / least, np.log(least / (len(data) + 1)), np.log(len(data) + 1)
     return rows
