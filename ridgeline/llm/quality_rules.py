@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.texts import labelled_sample, per_document, running, sums, text_bytes, words_of
+from ridgeline.llm.texts import labelled_sample, per_document, running, sampled_from, sums, text_bytes, words_of
 
 STATISTICS = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -123,23 +123,29 @@ def in_repeated_windows(words: np.ndarray, text: np.ndarray, first: np.ndarray)
 def fit_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """Learns rules for bad documents from up to ``sample_rows`` documents of each value of ``labels.quality``.
 
-    The sample's statistics, not its texts, reach the driver.
+    The sample's statistics, not its texts, reach the driver. Each row counts for all documents of its label that it was drawn from.
     """
     sample = labelled_sample(docs, labels, "quality", sample_rows)
     statistics = text_statistics(sample.withColumnRenamed("label", "doc_id")).select(F.col("doc_id").alias("label"), *(F.expr(e).cast("double").alias(n) for n, e in FEATURES.items()))
     rows = statistics.toPandas().sort_values([*FEATURES, "label"]).reset_index(drop=True)
-    return learn_rules(rows[list(FEATURES)], rows["label"].to_numpy() == 0)
+    counts = sampled_from(labels, "quality", sample_rows)[rows["label"].to_numpy(int)]
+    return learn_rules(rows[list(FEATURES)], rows["label"].to_numpy() == 0, counts)
 
 
-def learn_rules(features: pd.DataFrame, bad: np.ndarray) -> list[Rule]:
-    """Sequential covering: rules in order, until the next one isn't right often enough."""
+def learn_rules(features: pd.DataFrame, bad: np.ndarray, counts: np.ndarray | None = None) -> list[Rule]:
+    """Sequential covering: rules in order, until the next one isn't right often enough.
+
+    ``counts`` says how many documents each row stands for, one by default.
+    """
+    counts = np.ones(len(bad)) if counts is None else counts
     rules: list[Rule] = []
     grows = np.arange(len(bad)) % 3 != 0
     left = np.ones(len(bad), bool)
     while (left & bad).sum() >= LEAST_COVER:
-        rule = pruned(grown(features[left & grows], bad[left & grows]), features[left & ~grows], bad[left & ~grows])
+        seen, unseen = left & grows, left & ~grows
+        rule = pruned(grown(features[seen], bad[seen], counts[seen]), features[unseen], bad[unseen], counts[unseen])
         covered = left & holds(rule, features)
-        if not rule or (covered & bad).sum() < LEAST_COVER or bad[covered].mean() < LEAST_PRECISION:
+        if not rule or (covered & bad).sum() < LEAST_COVER or counts[covered & bad].sum() < LEAST_PRECISION * counts[covered].sum():
             break
         rules.append(rule)
         left &= ~covered
@@ -150,35 +156,35 @@ def holds(rule: Rule, features: pd.DataFrame) -> np.ndarray:
     return np.logical_and.reduce([condition.holds(features) for condition in rule]) if rule else np.ones(len(features), bool)
 
 
-def grown(features: pd.DataFrame, bad: np.ndarray) -> Rule:
+def grown(features: pd.DataFrame, bad: np.ndarray, counts: np.ndarray) -> Rule:
     """Adds the condition of the greatest information gain until no good document is covered."""
     rule: Rule = []
     while len(rule) < MAX_CONDITIONS and bad.any() and not bad.all():
         best, most = None, 1e-9
-        base = np.log2(bad.mean())
+        base = np.log2(counts[bad].sum() / counts.sum())
         for name in features:
             values = features[name].to_numpy()
             for threshold in np.unique(np.quantile(values, np.linspace(0, 1, CUTS), method="lower")):
                 above = values > threshold
                 for side in (above, ~above):
-                    right = (side & bad).sum()
-                    if right and (gain := right * (np.log2(right / side.sum()) - base)) > most:
+                    right = counts[side & bad].sum()
+                    if right and (gain := right * (np.log2(right / counts[side].sum()) - base)) > most:
                         best, most = Condition(name, side is above, float(threshold)), gain
         if best is None:
             break
         rule.append(best)
         covered = best.holds(features)
-        features, bad = features[covered], bad[covered]
+        features, bad, counts = features[covered], bad[covered], counts[covered]
     return rule
 
 
-def pruned(rule: Rule, features: pd.DataFrame, bad: np.ndarray) -> Rule:
+def pruned(rule: Rule, features: pd.DataFrame, bad: np.ndarray, counts: np.ndarray) -> Rule:
     """The start of the rule that does best on rows it didn't grow from, the longest of equals."""
 
     def worth(length: int) -> tuple[float, int]:
         covered = holds(rule[:length], features)
-        right = (covered & bad).sum()
-        return (2 * right - covered.sum()) / max(1, covered.sum()), length
+        right, held = counts[covered & bad].sum(), counts[covered].sum()
+        return (2 * right - held) / max(1, held), length
 
     return rule[: max(range(1, len(rule) + 1), key=worth)] if rule else rule
 
