@@ -1,19 +1,15 @@
-"""Mixes sources to target weights by a low-discrepancy schedule.
-
-The schedule is a sequence of slots of equal size. Slot ``s`` takes the
-golden-ratio point ``frac(s * 0.618...)``, and the source whose stretch of the
-cumulative weights holds that point. Any run of slots is then close to the
-weights. A source's slots are numbered in order, and slot ``k`` takes the
-source's block ``k``: its documents, shuffled by hash and laid end to end, are
-cut into blocks of as many words as a slot. After the last block the source
-starts again, up to ``MOST_REPEATS`` times.
+"""Mixes sources to target weights.
 
 Targets come from weights by raising all sources together until each has its
-weight's share or ``MOST_REPEATS`` times its size. Running totals over a
-source's documents are made of totals of hash ranges and totals within them, so
-no source is ever in one task. Documents without words take no words. A null
-source is a source. Rows that are equal in all that is used here are
-interchangeable, so reruns return the same rows.
+weight's share or ``MOST_REPEATS`` times its size. A source's documents are
+shuffled by hash and laid end to end. The mix takes words from the start, and
+from the start again after the last document, until the source has its target
+to the word, however small it is beside the others.
+
+Running totals over a source's documents are made of totals of hash ranges and
+totals within them, so no source is ever in one task. Documents without words
+take no words. A null source is a source. Rows that are equal in all that is
+used here are interchangeable, so reruns return the same rows.
 """
 
 from __future__ import annotations
@@ -25,9 +21,6 @@ from ridgeline.workspace import written
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-GOLDEN = 0.6180339887498949
-#: Slots in the schedule for each source; the share of a source is right to a few slots.
-SLOTS_PER_SOURCE = 1 << 13
 #: Documents in a hash range, on average.
 RANGE_ROWS = 20_000
 
@@ -56,28 +49,6 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     return shared.withColumn("target", F.least(F.col("limit").cast("double"), common * F.col("weight"))).drop("limit", "level", "free")
 
 
-def schedule(targets: DataFrame, slots: int) -> DataFrame:
-    """``number`` of the source and ``slot`` within it, for every slot.
-
-    Points meet the sources' stretches in cells of equal width: a join on the cell, then on the stretch.
-    """
-    upto = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum("target").over(Window.partitionBy())
-    ends = targets.where("target > 0").withColumn("high", F.sum("target").over(upto) / total).withColumn("low", F.coalesce(F.lag("high").over(Window.orderBy("number")), F.lit(0.0)))
-    ends = ends.withColumn("high", F.when(F.lead("number").over(Window.orderBy("number")).isNull(), 1.0).otherwise(F.col("high")))
-    cells = slots // SLOTS_PER_SOURCE
-    cell = lambda point: F.floor(point * cells).cast("long")
-    stretches = ends.select("number", "low", "high", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))).alias("cell"))
-    points = targets.sparkSession.range(slots).withColumn("point", F.col("id") * GOLDEN % 1.0).withColumn("cell", cell(F.col("point")))
-    placed = points.join(stretches, "cell").where("low <= point AND point < high").select("number", "id")
-    return running_number(placed, F.floor(F.col("id") / RANGE_ROWS), ["id"]).select("number", F.col("place").alias("slot"))
-
-
-def running_number(rows: DataFrame, part: Column, order: list[str]) -> DataFrame:
-    """Adds ``place``, counted from 0 in the given order within each source ``number``."""
-    return running_total(rows.withColumn("one", F.lit(1)), part, order, "one").withColumn("place", F.col("end") - 1)
-
-
 def running_total(rows: DataFrame, part: Column, order: list[str], size: str) -> DataFrame:
     """Adds ``end``, the running total of ``size`` within each source ``number``; ``part`` rises with the order."""
     rows = rows.withColumn("part", part)
@@ -93,27 +64,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")), "sizes")
     totals = written(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents")), "totals")
     targets = written(source_targets(totals, weights), "targets")
-    sources, documents, words = targets.agg(F.count("*"), F.sum("documents"), F.sum("source_size")).first()
-    slots = SLOTS_PER_SOURCE * max(1, sources)
-    block = max(1, -(-(words or 0) // slots))
+    documents = targets.agg(F.sum("documents")).first()[0]
 
     named = sized.withColumn("named", F.struct("source")).join(targets.select(F.struct("source").alias("named"), "number", "source_size", "target"), "named")
     named = named.withColumn("place_hash", F.xxhash64("doc_id", "text_hash", F.lit(0)))
     ranges = -(-(documents or 0) // RANGE_ROWS) or 1
     part = F.floor((F.col("place_hash") / 2.0**64 + 0.5) * ranges)
-    laid = written(running_total(named, part, ["place_hash", "doc_id", "size"], "size").drop("named", "source", "part", "before", "inside"), "laid")
-
-    slots_needed = schedule(targets, -(-(words or 0) // block) or 1)
-    blocks = slots_needed.join(targets.select("number", F.greatest(F.lit(1), F.ceil(F.col("source_size") / block)).alias("blocks")), "number")
-    taken = blocks.where(F.col("slot") < F.col("blocks") * MOST_REPEATS).groupBy("number", (F.col("slot") % F.col("blocks")).alias("block")).agg(F.count("*").alias("times"))
-
-    start = F.col("end") - F.col("size")
-    pieces = laid.where("size > 0").select(
-        "doc_id", "text_hash", "number", "end", "size", F.explode(F.sequence(F.floor(start / block), F.floor((F.col("end") - 1) / block))).alias("block"))
-    inside = F.least(F.col("end"), (F.col("block") + 1) * block) - F.greatest(start, F.col("block") * block)
-    words_taken = pieces.join(taken, ["number", "block"]).groupBy("number", "end").agg(F.sum(inside * F.col("times")).alias("taken"))
-    got = F.when(F.col("size") > 0, F.coalesce("taken", F.lit(0))).otherwise(0).cast("long")
-    return laid.join(words_taken, ["number", "end"], "left").select("doc_id", "text_hash", "size", "source_size", "target", got.alias("taken"))
+    laid = running_total(named, part, ["place_hash", "doc_id", "size"], "size")
+
+    wanted = laid.withColumn("words", F.round("target").cast("long")).withColumn("rounds", F.expr("words DIV greatest(1, source_size)"))
+    last = F.expr("greatest(0, least(size, words - rounds * source_size - (end - size)))")
+    return wanted.select("doc_id", "text_hash", "size", "source_size", "target", (F.col("rounds") * F.col("size") + last).alias("taken"))
 
 
 def repeat_to_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:

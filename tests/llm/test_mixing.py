@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeline.llm import mixing
 
@@ -46,6 +47,14 @@ def test_mix_comes_near_its_targets(documents, prose, sizes):
     assert {r.doc_id: r["count"] for r in repeated} == {i: n for i, r in rows.items() if (n := int(r.taken / r.size + 0.5))}
 
 
+def test_tiny_sources_beside_a_large_one_reach_their_targets(documents):
+    sizes = {"large": [20_000] * 60, "small": [3, 4, 5], "tiny": [1]}
+    docs = documents([" ".join(["word"] * n) for own in sizes.values() for n in own], [s for s, own in sizes.items() for _ in own])
+    taken = {r.source: r.words for r in mixing.mix(docs).join(docs, "doc_id").groupBy("source").agg(F.sum("taken").alias("words")).collect()}
+    assert taken == {source: round(target) for source, target in filled_up({s: sum(own) for s, own in sizes.items()}).items()}
+    assert mixing.repeat_to_mix(docs).where("source <> 'large'").count() == 3 * 4
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = mixing.mix(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.taken <= 3 * r.size for r in rows)
