@@ -7,8 +7,8 @@ once and added as a run sorted by hash. When ``FANOUT`` runs have gathered on a
 level they are merged into one run on the next, so a key is rewritten only a
 few times however many batches arrive.
 
-Documents are then cleaned by an anti-join of their line hashes with the keys
-that enough documents hold. Only hashes and line numbers are shuffled for it;
+Documents are then cleaned by a semi-join of their line hashes with the keys
+that enough documents hold, which finds the lines to drop. Only hashes and line numbers are shuffled for it;
 a line that a large share of all documents hold is counted before the shuffle,
 and its rows in the join are split by Spark.
 
