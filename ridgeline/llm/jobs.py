@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import bitplanes, decontamination, language_model, lines, mixing, quality_rules, quality_score, secrets, simhash, toxicity
+from ridgeline.llm import bitplanes, decontamination, language_model, lines, minhash, mixing, quality_rules, quality_score, secrets, simhash, toxicity
 from ridgeline.llm.texts import held_out
 from ridgeline.workspace import fresh_folder
 
@@ -107,6 +107,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def shingle_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles; the smallest id of each is kept."""
+    found = minhash.near_duplicates(table(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places in each document that look like secrets, from a scan that reads each content once."""
     found = secrets.scan_secrets(table(spark, data_dir, "documents"), fresh_folder(spark, "secret-ledger"))
