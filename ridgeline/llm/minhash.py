@@ -97,7 +97,7 @@ def sets_of(docs: DataFrame) -> DataFrame:
         parts = [shingles[a:b].tobytes() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
         posts = signed[:, : POSTED * POSTINGS].view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(posts) + 1) * posts.shape[1], pa.int32()), pa.array(posts.ravel()))
-        sketches = [row.tobytes() for row in (signed >> np.uint64(56)).astype(np.uint8)]
+        sketches = [row.tobytes() for row in signed.astype(np.uint8)]  # the low byte: the high ones of a least hash are mostly zero
         keys = [xxhash.xxh3_128_digest(part) for part in parts]
         return [np.diff(first), pa.array(keys, pa.binary()), lists, pa.array(sketches, pa.binary()), pa.array(parts, pa.binary())]
 
