@@ -22,15 +22,22 @@ from ridgeline.functions.rides import (
     CURRENT_STATE_KEYS,
     PARTITION_COLUMN,
     RIDE_COLUMNS,
+    RIDE_SCHEMA,
     SILVER_AUDIT_COLUMNS,
     flag_short_ride,
 )
 from ridgeline.operators.changes import ChangeSpec, apply_changes
+from ridgeline.streaming.feeds import Feed
 
 BRONZE_COLUMNS = [PARTITION_COLUMN, *RIDE_COLUMNS, "_processing_date", "_processing_ts", "_file_name"]
 SILVER_COLUMNS = [PARTITION_COLUMN, *RIDE_COLUMNS, "is_short_ride", *SILVER_AUDIT_COLUMNS]
 
 
+def ride_feed(path: str, allow_overwrites: bool = True) -> Feed:
+    """Landed ride files as a feed, with the declared schema and bronze's columns."""
+    return Feed(path, PARTITION_COLUMN, BRONZE_COLUMNS, schema=RIDE_SCHEMA.toDDL(), allow_overwrites=allow_overwrites)
+
+
 def silver_rides(bronze: DataFrame, clock: dt.datetime | Column | None = None) -> DataFrame:
     """Silver rows: ride fields unchanged, the short-ride flag, and re-stamped audit columns."""
     return bronze.select(

@@ -137,7 +137,7 @@ CASE
   WHEN has_frac THEN 'double'
   WHEN has_int THEN 'bigint'
   WHEN has_bool THEN 'boolean'
-  ELSE 'string'
+  ELSE 'void'
 END
 """
 
@@ -146,8 +146,18 @@ def infer_schema(lines: DataFrame, partition_column: str = PARTITION_COLUMN) ->
     """Columns and types of JSON-object lines: ``column_name, data_type``, one row per key.
 
     Keys are spelled exactly. Lines that are not JSON objects add nothing. The
-    folder column is added as ``string``. Each line's keys are exploded with
-    their JSON type and merged per key with a map-side partial aggregation.
+    folder column is added as ``string``; a key with nulls alone is one too.
+    """
+    spark = lines.sparkSession
+    typed = key_types(lines).withColumn("data_type", F.when(F.col("data_type") == "void", "string").otherwise(F.col("data_type")))
+    folder = spark.createDataFrame([(partition_column, "string")], "column_name string, data_type string")
+    return typed.where(F.col("column_name") != partition_column).unionByName(folder)
+
+
+def key_types(lines: DataFrame) -> DataFrame:
+    """``column_name`` and ``data_type`` of every key; ``void`` if all its values are null.
+
+    Each line's keys are exploded with their JSON type and merged per key with a map-side partial aggregation.
     """
     spark = lines.sparkSession
     view = f"__infer_{abs(hash(lines.semanticHash()))}"
@@ -167,6 +177,11 @@ def infer_schema(lines: DataFrame, partition_column: str = PARTITION_COLUMN) ->
             & ~F.col("t").startswith("DECIMAL")
         ).alias("has_other"),
     )
-    typed = merged.select("column_name", F.expr(_MERGED_TYPE).alias("data_type"))
-    folder = spark.createDataFrame([(partition_column, "string")], "column_name string, data_type string")
-    return typed.where(F.col("column_name") != partition_column).unionByName(folder)
+    return merged.select("column_name", F.expr(_MERGED_TYPE).alias("data_type"))
+
+
+def wider_type(a: str, b: str) -> str:
+    """The type that holds the values of both; text holds any."""
+    if a == b or b == "void":
+        return a
+    return b if a == "void" else "double" if {a, b} == {"bigint", "double"} else "string"

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import os
 
 from conftest import assert_same_rows
 
 from ridgeline.jobs import fleet
-from ridgeline.streaming.feeds import Feed, load_feed
+from ridgeline.plans.ingest import LandingLoader
+from ridgeline.plans.rides import ride_feed
+from ridgeline.sources.landing import FolderLanding
+from ridgeline.streaming.feeds import Feed, FeedLoader, load_feed
 from ridgeline.tables.catalog import ensure_schema
 
 
@@ -44,5 +49,68 @@ def test_nothing_is_lost_to_a_schema_inferred_from_some_files(spark, tmp_path):
     assert spark.table("sampled_test.sampled").count() == 43
 
 
+def table_rows(spark, name: str) -> list[tuple]:
+    return sorted(map(tuple, spark.table(name).collect()), key=repr)
+
+
+def test_types_only_widen_and_names_keep_one_spelling(spark, tmp_path):
+    ensure_schema(spark, "drift_test", str(tmp_path / "catalog"))
+    feed = Feed(str(tmp_path / "in"), "day", drop=["_processing_date", "_processing_ts", "_file_name"])
+    load = lambda: load_feed(spark, feed, "drift_test.t", str(tmp_path / "check"))
+    land(tmp_path / "in" / "day=1", "a.json", [{"id": 1, "n": 1, "VendorID": 7}, {"id": None, "n": None}])
+    load()
+    assert dict(spark.table("drift_test.t").dtypes) | {"id": "bigint", "n": "bigint"} == dict(spark.table("drift_test.t").dtypes)
+    land(tmp_path / "in" / "day=2", "b.json", [{"id": "x", "n": 2.5, "vendorid": 8, "more": True}])
+    load()
+    load()
+    columns = ["id", "n", "VendorID", "more", "day", "_rescued_data"]
+    assert {c: dict(spark.table("drift_test.t").dtypes)[c] for c in columns} == {
+        "id": "string", "n": "double", "VendorID": "bigint", "more": "boolean", "day": "string", "_rescued_data": "string"}
+    got = sorted(map(tuple, spark.table("drift_test.t").select(columns).collect()), key=repr)
+    line = '{"id": "x", "n": 2.5, "vendorid": 8, "more": true}'
+    assert got == sorted([("1", 1.0, 7, None, "1", None), (None, None, None, None, "1", None), ("x", 2.5, None, True, "2", line)], key=repr)
+
+
+def test_rewritten_files_are_loaded_again_or_ignored(spark, tmp_path):
+    ensure_schema(spark, "rewrite_test", str(tmp_path / "catalog"))
+    file = tmp_path / "in" / "delivery=1" / "a.json"
+    for seconds, status in ((0, "active"), (60, "retired"), (60, "retired")):
+        land(file.parent, file.name, [{"vehicle_id": 4, "vehicle_status": status}])
+        os.utime(file, (1_736_000_000 + seconds,) * 2)
+        for allowed in (True, False):
+            feed = Feed(str(tmp_path / "in"), "delivery", ["vehicle_id", "vehicle_status"], allow_overwrites=allowed)
+            load_feed(spark, feed, f"rewrite_test.t_{allowed}", str(tmp_path / f"check-{allowed}"))
+    assert table_rows(spark, "rewrite_test.t_True") == [(4, "active"), (4, "retired")]
+    assert table_rows(spark, "rewrite_test.t_False") == [(4, "active")]
+
+
+def test_a_stopped_run_is_finished_by_the_next(spark, tmp_path):
+    ensure_schema(spark, "stop_test", str(tmp_path / "catalog"))
+    feed = Feed(str(tmp_path / "in"), "day", ["id"])
+    loader = FeedLoader(spark, feed, "stop_test.t", str(tmp_path / "check"))
+    land(tmp_path / "in" / "day=1", "a.json", [{"id": 1}])
+    loader.run()
+    land(tmp_path / "in" / "day=2", "b.json", [{"id": 2}])
+    assert loader._take(dt.datetime.now(dt.timezone.utc))  # and stops before any row is written
+    land(tmp_path / "in" / "day=3", "c.json", [{"id": 3}])
+    loader.run()
+    assert table_rows(spark, "stop_test.t") == [(1,), (2,), (3,)]
+
+
+def test_ride_files_load_by_settings_like_any_feed(spark, tmp_path):
+    """The ride layer's own loader and the general one give the same rows."""
+    ensure_schema(spark, "ride_feed_test", str(tmp_path / "catalog"))
+    land(tmp_path / "in" / "pep_pickup_date_txt=2025-01-01", "a b.json", [
+        {"VendorID": "2", "trip_distance": 1.5, "tpep_pickup_datetime": "2025-01-01T07:00:00"}, {"vendorid": 2, "fare_amount": "N/A"}, "{cut off"])
+    load_feed(spark, ride_feed(str(tmp_path / "in")), "ride_feed_test.bronze", str(tmp_path / "check"))
+    loader = LandingLoader(spark, str(tmp_path / "out"))
+    loader.load(FolderLanding(spark, str(tmp_path / "in")))
+    clocks = ("_processing_ts", "_processing_date")
+    want = loader.read().drop(*clocks)
+    got = spark.table("ride_feed_test.bronze").drop(*clocks)
+    assert got.dtypes == want.dtypes
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
 def test_delivery_audit_matches_sql(spark, sf0001):
     assert assert_same_rows(fleet.delivery_audit(spark, sf0001), fleet.DELIVERY_AUDIT_SQL, sf0001) > 50
