@@ -276,6 +276,11 @@ def history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_by_delivery(spark, changes, _history_spec(), "fleet_history_incremental")
 
 
+def vehicle_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of :func:`history_full`, from all changes at once."""
+    return apply_changes(upserts_and_deletes(read_fleet_changes(spark, data_dir)), _history_spec(ignore_null_updates=True))
+
+
 def history_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """History delivery by delivery with deletes and ignored NULL updates."""
     changes = upserts_and_deletes(read_fleet_changes(spark, data_dir))
