@@ -12,7 +12,8 @@ Equal sets are collapsed first, so exact copies cost nothing more. Then:
    they miss each other in all ten lists once in ten million times.
 2. The sets in a list count on how many of all coordinates they agree. Those below ``LEAST_MATCHES``
    are dropped; a linked pair falls below it about once in a million times.
-3. What remains connected is a family. Its full sets are compared, and give the links.
+3. What remains connected is a family. The full sets of its texts are made again, since most texts are in
+   no family and their sets needn't be stored. They are compared, and give the links.
 
 A search through a list or a family takes one member after another and finds all those
 near it that nothing has led to yet. That connects all that is near each other, yet
@@ -235,14 +236,15 @@ def near_duplicates(docs: DataFrame, list_sets: int = LIST_SETS, family_shingles
 
     Rows without a ``doc_id`` are grouped like others; a group whose rows all lack one has a null id.
     """
-    sets = written(sets_of(docs), "shingle-sets")
+    sets = written(sets_of(docs).drop("shingles"), "signatures")
     full = sets.where("n_shingles > 0")
     classes = written(full.groupBy("set_key", "n_shingles", "posts", "sketch").agg(F.min("doc_id").alias("first_id")), "classes")
     families = components(candidates(classes, list_sets)).withColumnRenamed("node", "set_key")
     members = written(families.join(classes.select("set_key", "n_shingles", "first_id"), "set_key"), "families")
     sizes = members.groupBy("root").agg(F.sum("n_shingles").alias("family_shingles"))
-    chosen = members.join(sizes, "root").select(F.col("set_key").alias("member"), "first_id", "root", "family_shingles")
-    once = full.select("doc_id", "set_key", "sketch", "shingles").join(chosen, F.expr("set_key = member AND doc_id <=> first_id"))
+    chosen = written(members.join(sizes, "root").select(F.col("set_key").alias("member"), "first_id", "root", "family_shingles"), "members")
+    texts = docs.select("doc_id", "text").join(chosen.select("first_id"), F.expr("doc_id <=> first_id"), "left_semi")
+    once = sets_of(texts).join(chosen, F.expr("set_key = member AND doc_id <=> first_id"))
     meeting = dealt(once, "root", F.col("family_shingles"), family_shingles)
     roots = written(components(links_in_units(meeting, ["sketch", "shingles"], set_links)), "roots")
 
