@@ -14,7 +14,7 @@ the least integer has the least cost, and among equal costs the letters that
 come first in the alphabet, and the integer itself says what to do.
 
 Conversations are streamed, so long texts don't add up in memory. Those of many
-rows are slow: the integer has some seven bits for each row. Null roles and texts count as one space.
+rows are slow: the integer has nine bits for each row. Null roles and texts count as one space.
 """
 
 from __future__ import annotations
