@@ -218,8 +218,7 @@ STREAM_DROP = {"valid_distance": "trip_distance >= 0"}
 
 
 def _bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = read_trip_loads(spark, data_dir).schema
-    return read_appends(spark, data_dir, schema, file_glob="trip_loads*.parquet")
+    return read_appends(spark, f"{data_dir}/trip_loads.parquet", read_trip_loads(spark, data_dir).schema)
 
 
 def silver_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,12 @@ from ridgeline.plans.rides import silver_rides
 from ridgeline.streaming.change_feed import ChangeTarget
 
 
-def read_appends(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None) -> DataFrame:
-    """The rows appended to a Parquet table folder, as a stream; ``file_glob`` picks the table's files."""
-    reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+def read_appends(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows appended to a Parquet table, a folder or a single file, as a stream.
+
+    Spark takes a plain path for a folder, and a pattern for either.
+    """
+    return spark.readStream.schema(schema).parquet(f"{table}*")
 
 
 def run_to_completion(query) -> None:

@@ -37,3 +37,9 @@ def test_fail_rule_aborts_before_writing(spark, sf0001, tmp_path):
     with pytest.raises(ExpectationFailed, match="positive_passengers"):
         gate.apply_batch(silver_rides(rides.read_trip_loads(spark, sf0001)), 0)
     assert not (tmp_path / "gate" / "silver").exists()
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf0001, tmp_path):
+    rides.read_trip_loads(spark, sf0001).repartition(3).write.parquet(str(tmp_path / "trip_loads.parquet"))
+    whole, parts = (rides.quality_gate_stream(spark, folder).collect() for folder in (sf0001, str(tmp_path)))
+    assert sorted(whole) == sorted(parts) and sum(row.passed for row in parts)
