@@ -102,6 +102,7 @@ class ResolvedSpec:
     scd: int
     ignore_nulls: bool
     has_truncates: bool
+    maps: list[str]
 
 
 def resolve(df: DataFrame, spec: ChangeSpec) -> ResolvedSpec:
@@ -145,6 +146,7 @@ def resolve(df: DataFrame, spec: ChangeSpec) -> ResolvedSpec:
         scd=scd,
         ignore_nulls=bool(spec.ignore_null_updates),
         has_truncates=spec.apply_as_truncates is not None,
+        maps=[c for c in payload if isinstance(df.schema[c].dataType, T.MapType)],
     )
 
 
@@ -161,12 +163,13 @@ def prepare(df: DataFrame, spec: ChangeSpec, rs: ResolvedSpec) -> DataFrame:
     """Stored columns plus the sequence and the delete / truncate flags.
 
     Only the stored columns travel further, so the scan reads nothing else.
+    Maps can't be compared, so they travel as sorted entries (:func:`with_maps`).
     """
     seq = _as_column(spec.sequence_by if not isinstance(spec.sequence_by, str) else q(spec.sequence_by))
     deletes = _as_column(spec.apply_as_deletes)
     truncates = _as_column(spec.apply_as_truncates)
     return df.select(
-        *[q(c) for c in rs.stored],
+        *[F.array_sort(F.map_entries(q(c))).alias(c) if c in rs.maps else q(c) for c in rs.stored],
         F.assert_true(seq.isNotNull(), "sequence_by must not be NULL").alias("__check"),
         seq.alias(SEQ),
         (F.coalesce(deletes, F.lit(False)) if deletes is not None else F.lit(False)).alias(DEL),
@@ -174,6 +177,11 @@ def prepare(df: DataFrame, spec: ChangeSpec, rs: ResolvedSpec) -> DataFrame:
     ).where(F.col("__check").isNull()).drop("__check")
 
 
+def with_maps(target: DataFrame, rs: ResolvedSpec) -> DataFrame:
+    """The target with its map columns made maps again."""
+    return target.withColumns({c: F.map_from_entries(q(c)) for c in rs.maps}) if rs.maps else target
+
+
 def truncate_bound(prepared: DataFrame) -> DataFrame:
     """One row: the greatest sequence of any truncate (NULL when there is none)."""
     return prepared.where(F.col(TRUNC)).agg(F.max(SEQ).alias("__truncated_through"))
@@ -388,5 +396,5 @@ def apply_changes(source: DataFrame, spec: ChangeSpec) -> DataFrame:
         text = None
         if rs.has_truncates:
             text = truncate_bound(rows).select(bound_text(F.col("__truncated_through"))).first()[0]
-        return finalize_type1(summarize_type1(rows, rs), rs, bound_value(text, rows.schema[SEQ].dataType))
-    return history(dedupe_instants(rows, rs), rs)
+        return with_maps(finalize_type1(summarize_type1(rows, rs), rs, bound_value(text, rows.schema[SEQ].dataType)), rs)
+    return with_maps(history(dedupe_instants(rows, rs), rs), rs)
