@@ -16,8 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridgeline.jobs.workspace import job_space
 from ridgeline.operators.changes import ChangeSpec, apply_changes
 from ridgeline.streaming.change_feed import ChangeTarget
+from ridgeline.streaming.published import PublishedTarget
+from ridgeline.tables.catalog import read_table
 from ridgeline.workspace import fresh_folder
 
 FLEET_COLUMNS = [
@@ -205,9 +208,8 @@ def register_except_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_changes(upserts_and_deletes(read_fleet_changes(spark, data_dir)), spec)
 
 
-def register_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register from the raw feed, delivery by delivery, with every option on."""
-    spec = ChangeSpec(
+def _full_spec() -> ChangeSpec:
+    return ChangeSpec(
         keys=KEY,
         sequence_by=SEQUENCE,
         apply_as_deletes=IS_DELETE,
@@ -215,7 +217,25 @@ def register_full(spark: SparkSession, data_dir: str) -> DataFrame:
         ignore_null_updates=True,
         except_column_list=BOOKKEEPING,
     )
-    return apply_by_delivery(spark, read_fleet_changes(spark, data_dir), spec, "fleet_register_full")
+
+
+def register_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register from the raw feed, delivery by delivery, with every option on."""
+    return apply_by_delivery(spark, read_fleet_changes(spark, data_dir), _full_spec(), "fleet_register_full")
+
+
+def register_changes(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """What each delivery changed in the register of :func:`register_full`, as published for other systems.
+
+    The last batch is delivered once more under a new batch id, which must publish nothing.
+    """
+    changes = read_fleet_changes(spark, data_dir)
+    space = job_space(spark, "register_changes")
+    published = PublishedTarget(ChangeTarget(spark, space.path("register"), _full_spec()), space.table("register_changes"), "delivery")
+    ranges = delivery_batches(changes, batches)
+    for batch_id, (lo, hi) in enumerate([*ranges, *ranges[-1:]] or [(0, 0)]):
+        published.apply_batch(changes.where(F.col("delivery").between(lo, hi)), batch_id)
+    return read_table(spark, published.table)
 
 
 def register_as_of(spark: SparkSession, data_dir: str, instant: dt.datetime = AS_OF) -> DataFrame:
@@ -455,7 +475,6 @@ def declared_register(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns what a reader of the table sees through its row filter.
     """
     from ridgeline.functions.audit import utc_date_text
-    from ridgeline.jobs.workspace import job_space
     from ridgeline.tables.declared import DeclaredTable
 
     space = job_space(spark, "fleet_declared")

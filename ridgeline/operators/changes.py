@@ -238,21 +238,24 @@ def summarize_type1(rows: DataFrame, rs: ResolvedSpec) -> DataFrame:
 
 def merge_type1(summaries: DataFrame, rs: ResolvedSpec) -> DataFrame:
     """Fold several summaries of the same keys into one (associative, idempotent)."""
-    if not rs.ignore_nulls:
-        return summaries.groupBy(*[q(k) for k in rs.keys]).agg(F.max(WINNER).alias(WINNER))
-    slots = [LAST_DEL, LAST_UPSERT, *[_value_slot(i) for i in range(len(rs.payload))]]
-    return summaries.groupBy(*[q(k) for k in rs.keys]).agg(*[F.max(s).alias(s) for s in slots])
+    return summaries.groupBy(*[q(k) for k in rs.keys]).agg(*[F.max(part).alias(part) for part in summary_parts(rs)])
 
 
 def finalize_type1(summary: DataFrame, rs: ResolvedSpec, truncated_through: Column | None = None) -> DataFrame:
     """The visible type 1 table from a summary: live keys and their stored columns."""
+    live, cols = visible_type1(rs, truncated_through)
+    return summary.where(live).select(*cols)
+
+
+def visible_type1(rs: ResolvedSpec, truncated_through: Column | None = None) -> tuple[Column, list[Column]]:
+    """Whether a summary's key is live, and its stored columns."""
     t = truncated_through
     if not rs.ignore_nulls:
         w = F.col(WINNER)
         live = ~w[DEL]
         if t is not None:
             live = live & (t.isNull() | (w[SEQ] > t))
-        return summary.where(live).select(*[w[c].alias(c) for c in rs.stored])
+        return live, [w[c].alias(c) for c in rs.stored]
     floor = F.col(LAST_DEL)
     if t is not None:
         floor = F.when(t.isNull(), floor).when(floor.isNull(), t).otherwise(F.greatest(floor, t))
@@ -264,7 +267,19 @@ def finalize_type1(summary: DataFrame, rs: ResolvedSpec, truncated_through: Colu
         else:
             slot = F.col(_value_slot(rs.payload.index(c)))
             cols.append(F.when(floor.isNull() | (slot["s"] > floor), slot["v"]).alias(c))
-    return summary.where(live).select(*cols)
+    return live, cols
+
+
+def summary_parts(rs: ResolvedSpec) -> list[str]:
+    """The columns of a type 1 summary besides its keys; each merges by its maximum."""
+    return [LAST_DEL, LAST_UPSERT, *[_value_slot(i) for i in range(len(rs.payload))]] if rs.ignore_nulls else [WINNER]
+
+
+def summary_sequences(rs: ResolvedSpec) -> Column:
+    """The sequence values that a type 1 summary's visible columns hang on, as an array."""
+    if not rs.ignore_nulls:
+        return F.array(F.col(WINNER)[SEQ])
+    return F.array(LAST_UPSERT, *[F.col(_value_slot(i))["s"] for i in range(len(rs.payload))])
 
 
 # --------------------------------------------------------------------------- type 2
