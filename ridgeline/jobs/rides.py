@@ -17,6 +17,7 @@ from ridgeline.functions.rides import CURRENT_STATE_KEYS, PARTITION_COLUMN, RIDE
 from ridgeline.jobs.workspace import job_space
 from ridgeline.operators import quality
 from ridgeline.operators.changes import apply_changes
+from ridgeline.operators.outliers import outliers
 from ridgeline.plans.rides import SILVER_COLUMNS, current_state, current_state_spec, silver_rides
 from ridgeline.sources.export import LANDING_TIME_FORMAT, read_landing_json, write_landing_json
 from ridgeline.streaming.change_feed import ChangeTarget
@@ -323,6 +324,33 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides whose fare is far from what their route usually costs; a rewritten file counts as last loaded."""
+    loads, file = read_trip_loads(spark, data_dir), [PARTITION_COLUMN, "_file_name"]
+    newest = loads.groupBy(*file).agg(F.max("_processing_ts").alias("_processing_ts"))
+    found = outliers(loads.join(newest, [*file, "_processing_ts"]), ["PULocationID", "DOLocationID", "RatecodeID"], "fare_amount")
+    return found.select(
+        *file, "PULocationID", "DOLocationID", "RatecodeID", "VendorID", "tpep_pickup_datetime", "trip_distance", "fare_amount", "low_limit", "high_limit")
+
+
+FARE_OUTLIERS_SQL = """
+WITH newest AS (
+  SELECT pep_pickup_date_txt, _file_name, max(_processing_ts) AS _processing_ts FROM trip_loads GROUP BY ALL),
+rides AS (
+  SELECT t.*, (PULocationID, DOLocationID, RatecodeID) AS route FROM trip_loads t JOIN newest USING (pep_pickup_date_txt, _file_name, _processing_ts)
+  WHERE isfinite(fare_amount)),
+ranked AS (
+  SELECT route, CAST(fare_amount AS DOUBLE) AS fare, row_number() OVER (PARTITION BY route ORDER BY fare_amount) AS place,
+         count(*) OVER (PARTITION BY route) AS fares FROM rides),
+quartiles AS (
+  SELECT route, min(fare) FILTER (4 * place >= fares) AS q1, min(fare) FILTER (4 * place >= 3 * fares) AS q3 FROM ranked GROUP BY route),
+limits AS (SELECT route, q1 - 1.5 * (q3 - q1) AS low_limit, q3 + 1.5 * (q3 - q1) AS high_limit FROM quartiles)
+SELECT pep_pickup_date_txt, _file_name, PULocationID, DOLocationID, RatecodeID, VendorID, tpep_pickup_datetime, trip_distance,
+       fare_amount, low_limit, high_limit
+FROM rides r JOIN limits l ON r.route IS NOT DISTINCT FROM l.route WHERE fare_amount < low_limit OR fare_amount > high_limit
+"""
+
+
 def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides loaded more than once from the same file with different fare, tip or total.
 
