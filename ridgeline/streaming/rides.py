@@ -53,7 +53,7 @@ def stream_silver(stream: DataFrame, silver_path: str, checkpoint: str) -> None:
 class QualityGate:
     """Silver written micro-batch by micro-batch under warn and drop rules, with per-batch counts.
 
-    Counts are taken on every row of a batch before dropping; they land in
+    Rows are counted before dropping, in the pass that writes them; counts land in
     ``<root>/metrics/batch_id=<n>`` and the kept rows in ``<root>/silver/batch_id=<n>``.
     """
 
@@ -64,18 +64,12 @@ class QualityGate:
         self.rules = {"warn": dict(warn or {}), "drop": dict(drop or {}), "fail": dict(fail or {})}
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            counts = quality.rule_counts(batch, self.rules)
-            rows = counts.collect()
-            quality.check_fail_rules(rows, self.rules["fail"])
-            kept = quality.expect_or_drop(batch, self.rules["drop"])
-            kept.write.mode("overwrite").parquet(f"{self.root}/silver/batch_id={batch_id}")
-            self.spark.createDataFrame(rows, counts.schema).coalesce(1).write.mode("overwrite").parquet(
-                f"{self.root}/metrics/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        quality.refuse_violations(batch, self.rules["fail"])
+        counted = quality.CountedRules(self.rules)
+        kept = quality.expect_or_drop(counted.watch(batch), self.rules["drop"])
+        kept.write.mode("overwrite").parquet(f"{self.root}/silver/batch_id={batch_id}")
+        counts = self.spark.createDataFrame(counted.counts(), quality.COUNTS_SCHEMA)
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/metrics/batch_id={batch_id}")
 
     def run(self, stream: DataFrame) -> None:
         run_to_completion(
