@@ -128,6 +128,14 @@ def silver_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read_table(spark, name).select(*SILVER_COLUMNS)
 
 
+def silver_for_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver stored so that a lookup by pick-up zone, drop-off zone or vendor alone reads few files."""
+    space = job_space(spark, "silver_for_lookups")
+    name = space.table("silver_ny_taxi")
+    catalog.write_table(catalog.interleaved(_silver(spark, data_dir), CURRENT_STATE_KEYS), name, mode="overwrite", location=space.path("silver_ny_taxi"))
+    return catalog.read_table(spark, name)
+
+
 def silver_filtered_for_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every silver row stored; readers see only rides with passengers."""
     space = job_space(spark, "silver_row_filter")
@@ -140,20 +148,19 @@ def silver_filtered_for_readers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _write_silver_with_rules(spark: SparkSession, data_dir: str, job: str, warn=None, drop=None, fail=None):
-    """Count every rule, check fail rules, write silver without dropped rows; returns (table, counts)."""
+    """Check fail rules, write silver without dropped rows and count every rule meanwhile; returns (table, counts)."""
     space = job_space(spark, job)
     silver = _silver(spark, data_dir)
     rules = {"warn": warn or {}, "drop": drop or {}, "fail": fail or {}}
-    counts = quality.rule_counts(silver, rules)
-    counts_rows = counts.collect()
-    quality.check_fail_rules(counts_rows, rules["fail"])
+    quality.refuse_violations(silver, rules["fail"])
+    counted = quality.CountedRules(rules)
     name = space.table("silver_ny_taxi")
     catalog.write_table(
-        quality.expect_or_drop(silver, rules["drop"]), name, mode="overwrite", location=space.path("silver_ny_taxi")
+        quality.expect_or_drop(counted.watch(silver), rules["drop"]), name, mode="overwrite", location=space.path("silver_ny_taxi")
     )
     metrics = space.table("silver_ny_taxi_expectations")
     catalog.write_table(
-        spark.createDataFrame(counts_rows, counts.schema), metrics, mode="overwrite", location=space.path("expectations")
+        spark.createDataFrame(counted.counts(), quality.COUNTS_SCHEMA), metrics, mode="overwrite", location=space.path("expectations")
     )
     return name, metrics
 

@@ -7,14 +7,16 @@ A table is a Parquet folder registered in the catalog under
   filter on them reads only matching folders;
 * clustered tables are range-partitioned and sorted by the cluster columns on
   every write, so each file covers a narrow key range and Parquet min/max
-  statistics let key lookups skip most files.
+  statistics let key lookups skip most files;
+* interleaved tables do the same for several columns at once, so that a lookup
+  on any one of them skips files, not only one on the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,6 +85,36 @@ def clustered(df: DataFrame, cluster_by: Sequence[str], partition_cols: Sequence
     return df.repartitionByRange(*cols, F.xxhash64(*hashed)).sortWithinPartitions(*[F.col(f"`{c}`") for c in partition_cols or []], *cols)
 
 
+def interleaved(df: DataFrame, columns: Sequence[str], bits: int = 6) -> DataFrame:
+    """Range-partition and sort by the interleaved bits of several columns of numbers, dates or times.
+
+    Each value is replaced by how many of its column's 2**bits - 1 quantiles lie below it, so columns of any range
+    and skew count alike; NULL goes first. Rows with equal bits are told apart by a hash, as in :func:`clustered`.
+    """
+    if not 1 <= len(columns) * bits <= 63:
+        raise ValueError("the columns' bits must fit a 64-bit number")
+    numbers = {c: _as_number(df, c) for c in columns}
+    shares = [i / 2**bits for i in range(1, 2**bits)]
+    bounds = df.agg(*[F.percentile_approx(number, shares).alias(str(i)) for i, number in enumerate(numbers.values())]).first()
+    key = F.lit(0).cast("long")
+    for place, (number, cuts) in enumerate(zip(numbers.values(), bounds)):
+        rank = _how_many_below(number, cuts or [])
+        for bit in range(bits):
+            key = key.bitwiseOR(F.shiftleft(F.shiftright(rank, bit).bitwiseAND(F.lit(1)), bit * len(columns) + len(columns) - 1 - place))
+    return clustered(df.withColumn("__interleaved", key), ["__interleaved"]).drop("__interleaved")
+
+
+def _how_many_below(number: Column, cuts: Sequence[float]) -> Column:
+    return F.size(F.filter(F.lit(list(cuts)).cast("array<double>"), lambda cut: F.coalesce(cut < number, F.lit(False)))).cast("long")
+
+
+def _as_number(df: DataFrame, name: str) -> Column:
+    kind, column = df.schema[name].dataType, F.col(f"`{name}`")
+    if isinstance(kind, T.DateType):
+        return F.unix_date(column).cast("double")
+    return column.cast("double")
+
+
 def write_table(
     df: DataFrame,
     name: str,
