@@ -27,7 +27,10 @@ from ridgeline.workspace import written
 
 
 class Rule(NamedTuple):
-    """A match counts if the group has at least so many characters; one that doesn't still uses up its text."""
+    """A match counts if the group has at least so many characters; one that doesn't still uses up its text.
+
+    The secret is the whole match, or the group named ``secret`` if there is one.
+    """
 
     kind: str
     pattern: str
@@ -43,7 +46,8 @@ RULES = (
     Rule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----", 0, 1),
     Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 1),
+    # Starts at the first eyJ of a run of token characters: a later one can't match if that doesn't, so none is tried.
+    Rule("web_token", r"(?<![A-Za-z0-9_-])(?>[A-Za-z0-9_-]*?(?=eyJ))(?P<secret>eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)", 0, 1),
 )
 #: Cheap signs of which a text holds at least one if any rule can match it.
 SIGNS = r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{24}|PRIVATE KEY|gh[pousr]_|xox[abprs]-|eyJ"
@@ -57,9 +61,11 @@ def rules_version(rules: tuple[Rule, ...]) -> str:
 
 def secrets_in(text: str, rules: tuple[Rule, ...]) -> Iterator[tuple[int, int, int, str]]:
     for order, rule in enumerate(rules):
-        for match in re.finditer(rule.pattern, text, re.ASCII):
+        pattern = re.compile(rule.pattern, re.ASCII)
+        secret = pattern.groupindex.get("secret", 0)
+        for match in pattern.finditer(text):
             if match.end(rule.group) - match.start(rule.group) >= rule.least:
-                yield match.start(), order, match.end(), rule.kind
+                yield match.start(secret), order, match.end(secret), rule.kind
 
 
 def find_spans(texts: pa.LargeStringArray, rules: tuple[Rule, ...]) -> list[pa.Array]:
