@@ -24,6 +24,8 @@ MOST_REPEATED_PERCENT = 30
 #: The tokenizer file, in the folder that TOKENIZER_DIR names, and the id that closes each document.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+#: Lines that so many documents hold go, and in how many batches of files they are counted.
+SHARED_FROM = 10
 LINE_BATCHES = 8
 
 
@@ -34,12 +36,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines left in each document once those in ten or more documents are gone; files are indexed in batches."""
     docs = table(spark, data_dir, "documents")
-    index = lines.LineIndex(spark)
-    files = sorted(docs.inputFiles())
-    size = -(-len(files) // LINE_BATCHES)
-    for start in range(0, len(files), size):
-        index.add(spark.read.schema(docs.schema).parquet(*files[start : start + size]))
-    kept = lines.drop_shared_lines(docs, index, least_documents=10)
+    index = lines.LineIndex(spark, enough=SHARED_FROM)
+    for batch in range(LINE_BATCHES):
+        index.add(docs.where(F.pmod(F.xxhash64("_metadata.file_path"), F.lit(LINE_BATCHES)) == batch))
+    kept = lines.drop_shared_lines(docs, index, SHARED_FROM)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -3,7 +3,9 @@
 A line's key is the line without white space at its ends and with A-Z
 lower-cased; documents are told apart by row. The index keeps, for each key's
 hash, the number of documents that hold it. A batch of documents is counted
-once and added as a run sorted by hash. When ``FANOUT`` runs have gathered on a
+once, anti-joined with the keys that a run already shows to be shared, and added
+as a run sorted by hash: common lines, which every batch brings again, are kept
+once. When ``FANOUT`` runs have gathered on a
 level they are merged into one run on the next, so a key is rewritten only a
 few times however many batches arrive.
 
@@ -37,9 +39,9 @@ def line_keys(text: Column) -> Column:
     return F.transform(F.split(lower, "\n", -1), lambda line: F.btrim(line, F.lit(SPACE)))
 
 
-def line_hashes(text: Column) -> Column:
-    """Two 64-bit hashes of each line's key, as one structure; null for an empty key."""
-    return F.transform(line_keys(text), lambda key: F.when(key != "", F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))))
+def key_hashes(keys: Column) -> Column:
+    """Two 64-bit hashes of each key, as one structure; null for an empty key."""
+    return F.transform(keys, lambda key: F.when(key != "", F.struct(F.xxhash64(key).alias("a"), F.xxhash64(F.lit(1), key).alias("b"))))
 
 
 def whole_text() -> Column:
@@ -47,18 +49,28 @@ def whole_text() -> Column:
 
 
 class LineIndex:
-    """Runs of (hash, documents) in levels; one process adds to an index at a time."""
+    """Runs of (hash, documents) in levels; one process adds to an index at a time.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    Keys that ``enough`` documents of one run hold are counted no further.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, enough: int | None = None):
         self.spark = spark
+        self.enough = enough
         self.folder = folder or fresh_folder(spark, "line-index")
         self.levels: list[list[str]] = []
         self.runs = 0
 
     def add(self, docs: DataFrame) -> None:
         """Counts a batch of documents and adds it as a run."""
-        keys = docs.select(F.explode(F.array_distinct(line_hashes(whole_text()))).alias("key")).where("key IS NOT NULL")
-        self.place(keys.groupBy("key.a", "key.b").agg(F.count("*").alias("documents")), 0)
+        keys = docs.select(F.explode(key_hashes(F.array_distinct(line_keys(whole_text())))).alias("key")).where("key IS NOT NULL")
+        counts = keys.groupBy("key.a", "key.b").agg(F.count("*").alias("documents"))
+        if self.enough and self.paths():
+            counts = counts.join(self.spark.read.parquet(*self.paths()).where(F.col("documents") >= self.enough), ["a", "b"], "left_anti")
+        self.place(counts, 0)
+
+    def paths(self) -> list[str]:
+        return [path for level in self.levels for path in level]
 
     def place(self, counts: DataFrame, level: int) -> None:
         path = f"{self.folder}/level-{level}/run-{self.runs}"
@@ -78,7 +90,9 @@ class LineIndex:
 
     def shared(self, least_documents: int) -> DataFrame:
         """The hashes of the keys that ``least_documents`` or more documents hold."""
-        paths = [path for level in self.levels for path in level]
+        if self.enough and least_documents > self.enough:
+            raise ValueError(f"this index counts keys up to {self.enough} documents only")
+        paths = self.paths()
         counts = self.spark.read.parquet(paths[0]) if len(paths) == 1 else self.merged(paths)
         return written(counts.where(F.col("documents") >= least_documents).select("a", "b"), "shared-lines")
 
@@ -86,12 +100,13 @@ class LineIndex:
 def drop_shared_lines(docs: DataFrame, index: LineIndex, least_documents: int = 10) -> DataFrame:
     """``doc_id``, ``n_lines`` before, ``n_dropped``, and the ``text`` of the lines that stay, joined by line breaks."""
     rows = docs.select("doc_id", whole_text().alias("text")).withColumn("row", F.struct(F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit(1), "doc_id", "text").alias("b")))
-    lines = rows.select("row", F.posexplode(line_hashes(F.col("text"))).alias("line", "key"))
+    lines = rows.select("row", F.posexplode(key_hashes(line_keys(F.col("text")))).alias("line", "key"))
     keyed = lines.where("key IS NOT NULL").select("row", "line", "key.a", "key.b")
     shared = index.shared(least_documents)
     dropped = keyed.join(shared, ["a", "b"], "left_semi").groupBy("row").agg(F.collect_set("line").alias("dropped"))
-    every = F.split("text", "\n", -1)
-    lost = F.coalesce("dropped", F.array().cast("array<int>"))
-    kept = F.filter(every, lambda _, line: ~F.array_contains(lost, line))
-    return rows.join(dropped, "row", "left").select(
-        "doc_id", F.size(every).cast("long").alias("n_lines"), (F.size(every) - F.size(kept)).cast("long").alias("n_dropped"), F.array_join(kept, "\n").alias("text"))
+    split = rows.join(dropped, "row", "left").select("doc_id", "dropped", F.split("text", "\n", -1).alias("lines"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
+    kept = F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.transform(numbers, lambda number: F.col("lines")[number]))
+    return split.select(
+        "doc_id", F.size("lines").cast("long").alias("n_lines"), F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.array_join(kept, "\n").alias("text"))

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+import time
 from collections import Counter
 
+import pytest
+
+from ridgeline.llm import jobs
 from ridgeline.llm.lines import LineIndex, drop_shared_lines
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -41,3 +46,32 @@ def test_odd_rows(odd_docs, odd_texts):
 
 def test_no_documents(no_docs):
     assert cleaned(no_docs, [no_docs], 2)[1] == []
+
+
+def test_keys_known_to_be_shared_are_counted_no_further(documents):
+    texts = [f"everywhere\n{'in some' if i % 4 == 0 else i}" for i in range(24)]
+    docs = documents(texts)
+    index = LineIndex(docs.sparkSession, enough=4)
+    for batch in range(3):
+        index.add(docs.where(f"doc_id DIV 8 = {batch}"))
+    rows = drop_shared_lines(docs, index, 4).orderBy("doc_id").collect()
+    assert [(r.n_lines, r.n_dropped, r.text) for r in rows] == expected(texts, 4)
+    assert [docs.sparkSession.read.parquet(path).where("documents >= 4").count() for path in index.paths()] == [1, 0, 0]
+    with pytest.raises(ValueError):
+        index.shared(5)
+
+
+def test_job_over_files_in_a_folder_with_a_space(spark, documents, tmp_path):
+    texts = [f"Shared\n{i}\n" for i in range(12)] + [None]
+    documents(texts).repartition(5).write.parquet(str(tmp_path / "my data" / "documents.parquet"))
+    rows = jobs.line_dedup(spark, str(tmp_path / "my data")).orderBy("doc_id").collect()
+    want = [(i, lines, dropped, hashlib.sha256(text.encode()).hexdigest()) for i, (lines, dropped, text) in enumerate(expected(texts, 10))]
+    assert [tuple(row) for row in rows] == want
+
+
+def test_very_many_shared_lines(documents):
+    text = "\n".join(f"line {i}" for i in range(50_000))
+    docs = documents([text, text + "\nown"])
+    start = time.monotonic()
+    assert [row.text for row in cleaned(docs, [docs], 2)[1]] == ["", "own"]
+    assert time.monotonic() - start < 60
