@@ -81,8 +81,9 @@ def predictions(scores: DataFrame, least: float) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix by source weights takes of each document."""
-    return mixing.mix(table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """Words that a mix by source weights takes of each document, and where in the mix it first comes."""
+    mixed = mixing.mix(table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", F.get("places", F.lit(0)).alias("first_place"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,3 +61,30 @@ def test_odd_rows(odd_docs, no_docs):
     assert mixing.repeat_to_mix(odd_docs).columns == odd_docs.columns
     assert mixing.mix(no_docs).count() == mixing.repeat_to_mix(no_docs).count() == 0
     assert mixing.mix(odd_docs.where("doc_id IN (1, 2)")).agg({"taken": "sum"}).first()[0] == 0
+
+
+def test_any_stretch_of_the_mix_is_near_the_weights(documents, prose):
+    sizes = {"a": 300, "b": 500, "c": 200, "d": 1}
+    docs = documents([prose(i, 5 + i % 40) for i in range(sum(sizes.values()))], [s for s, n in sizes.items() for _ in range(n)])
+    rows = mixing.repeat_to_mix(docs, place="at").collect()
+    assert [r["at"] for r in rows] == sorted(r["at"] for r in rows)
+    words = [(r.source, len(WORD.findall(r.text))) for r in rows]
+    total = sum(n for _, n in words)
+    share = {s: sum(n for o, n in words if o == s) / total for s in sizes}
+    for first in range(0, len(words) - 100, 25):
+        stretch = words[first : first + 100]
+        held = sum(n for _, n in stretch)
+        for source in sizes:
+            assert abs(sum(n for o, n in stretch if o == source) - share[source] * held) < 4 * 45
+
+    taken = mixing.mix(docs).where("taken > size AND source_size > 1000").collect()
+    assert taken and all(b - a > 200 for r in taken for a, b in zip(r.places, r.places[1:]))
+
+
+def test_the_schedule_has_every_slot_once(spark):
+    targets = spark.createDataFrame([(0, 30_000), (1, 1), (2, 12_345)], "number int, slots bigint")
+    rows = mixing.schedule(targets).collect()
+    assert sorted((r.number, r.slot) for r in rows) == [(n, k) for n, slots in ((0, 30_000), (1, 1), (2, 12_345)) for k in range(slots)]
+    assert len({r.place for r in rows}) == len(rows)
+    of_last = [r.place for r in sorted(rows, key=lambda r: r.slot) if r.number == 2]
+    assert of_last == sorted(of_last) and max(b - a for a, b in zip(of_last, of_last[1:])) < 12
