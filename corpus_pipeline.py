@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgeline.llm import decontamination, jobs, mixing, quality_score, simhash
 from ridgeline.workspace import written
 
+#: The column with each document's place in the mix.
+PLACE = "place_in_mix"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
@@ -31,13 +34,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
-    return mixing.repeat_to_mix(docs)
+    """Documents as often as the mix of sources takes them, and where in the mix."""
+    return mixing.repeat_to_mix(docs, place=PLACE)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document lies in the token-id files."""
-    return jobs.encoded(docs)
+    """Where each document lies in the token-id files, which follow the mix."""
+    return jobs.encoded(docs, order_by=(PLACE,))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -1,10 +1,11 @@
 """Token ids on disk as compressed byte planes.
 
-All ids of a corpus form one sequence: document after document in ascending
-``doc_id`` order, each closed by an end id. The sequence is cut into blocks of
-a fixed number of ids. A block's ids are transposed into planes, the first
-bytes of all ids, then the second and so on, and each plane is compressed with
-Zstandard: high bytes hardly vary and take almost no room.
+All ids of a corpus form one sequence: document after document in the order of
+given columns, or else of ascending ``doc_id``, each closed by an end id. The
+sequence is cut into blocks of a fixed number of ids. A block's ids are
+transposed into planes, the first bytes of all ids, then the second and so on,
+and each plane is compressed with Zstandard: high bytes hardly vary and take
+almost no room.
 
 A folder holds two Parquet tables. ``blocks`` has the planes of each block and
 the documents in it; ``index`` says which ids of the whole sequence each block
@@ -78,15 +79,18 @@ def blocks_of(texts: Iterator[tuple[list, np.ndarray, np.ndarray]], shard: int,
         yield cut(len(ids))
 
 
-def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
+def write_ids(
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, block_ids: int = BLOCK_IDS, order_by: tuple[str, ...] = ()
+) -> None:
     """Encodes whole texts with the tokenizer in that file and writes their ids to ``folder``.
 
+    Documents follow each other by the columns of ``order_by``, then by ``doc_id``.
     The tokenizer must drop white space, so that a text's ids are those of its words.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer).read_text())
-    order = ["doc_id", F.xxhash64("text")]
-    frame = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*order_by, "doc_id", F.xxhash64("text")]
+    frame = docs.select(*order_by, "doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     schema = StructType.fromDDL(BLOCKS.format(doc_id=frame.schema["doc_id"].dataType.simpleString()))
     arrow = to_arrow_schema(schema)
 

@@ -96,9 +96,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded(table(spark, data_dir, "documents"))
 
 
-def encoded(docs: DataFrame) -> DataFrame:
+def encoded(docs: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
     folder = fresh_folder(docs.sparkSession, "token-ids")
-    bitplanes.write_ids(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID)
+    bitplanes.write_ids(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), END_ID, order_by=order_by)
     return bitplanes.read_documents(docs.sparkSession, folder)
 
 

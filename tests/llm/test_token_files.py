@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ridgeline.llm import bitplanes
+from ridgeline.llm import bitplanes, mixing
 from ridgeline.llm.token_encoder import TokenEncoder
 from ridgeline.workspace import fresh_folder
 
@@ -55,3 +55,13 @@ def test_no_documents(spark, no_docs, path):
     folder = fresh_folder(spark, "token-test")
     bitplanes.write_ids(no_docs, folder, path, end_id=2)
     assert bitplanes.read_documents(spark, folder).count() == 0
+
+
+def test_files_follow_the_mix(spark, documents, prose, path):
+    docs = documents([prose(i, 20) for i in range(330)], ["a"] * 300 + ["b"] * 30)
+    mixed = mixing.repeat_to_mix(docs, place="at").localCheckpoint()
+    folder = fresh_folder(spark, "token-test")
+    bitplanes.write_ids(mixed, folder, path, end_id=2, order_by=("at",))
+    got = [r.doc_id for r in bitplanes.read_documents(spark, folder).orderBy("start").collect()]
+    assert got == [r.doc_id for r in mixed.orderBy("at").collect()]
+    assert len(got) > len(set(got)) and all(a != b for a, b in zip(got, got[1:]))
