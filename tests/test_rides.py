@@ -79,3 +79,8 @@ def test_monitoring_jobs_match_sql(spark, sf001, data_root):
     for data in (sf001, f"{data_root}/odd"):
         assert assert_same_rows(rides.late_landings(spark, data), rides.LATE_LANDINGS_SQL, data) > 0
         assert assert_same_rows(rides.corrections(spark, data), rides.CORRECTIONS_SQL, data) > 0
+
+
+def test_exported_files_are_compressed(spark, sf0001):
+    files = rides.export_roundtrip(spark, sf0001).inputFiles()
+    assert files and all(name.endswith(".json.gz") for name in files)
