@@ -1,6 +1,7 @@
 """Landing ingestion: parsing, rescued data, the load log and restarts."""
 
 import datetime as dt
+import re
 
 from conftest import assert_same_rows, duck
 from pyspark.sql import functions as F
@@ -98,3 +99,9 @@ def test_pipeline_runs_end_in_current_state(spark, sf0001):
     assert current.count() == silver.select(*keys).distinct().count()
     refreshed = landing.full_refresh(spark, sf0001)
     assert refreshed.count() > 0
+
+
+def test_line_parser_is_compiled(spark, capsys):
+    parse_ride_lines(lines(spark, ['{"VendorID":1}']).withColumn("_file_name", F.lit("a.json"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM leaves longer methods uncompiled
