@@ -293,7 +293,7 @@ def dedupe_instants(rows: DataFrame, rs: ResolvedSpec) -> DataFrame:
     """
     group = [*[q(k) for k in rs.keys], F.col(SEQ)]
     if not rs.ignore_nulls:
-        best = F.struct(F.col(DEL).alias(DEL), *[q(c) for c in rs.stored])
+        best = F.struct(F.col(DEL).alias(DEL), *[q(c) for c in rs.payload])
         agg = rows.groupBy(*group).agg(F.max(best).alias(WINNER))
         w = F.col(WINNER)
         return agg.select(
@@ -338,9 +338,11 @@ def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
     sequence) order, so a key with many changes spans several ranges and no
     task walks more than one. What crosses the edge of a range (the value that
     fills NULLs, the previous change, the version's start, the next change) is
-    taken from one summary row per key and range.
+    taken from one summary row per key and range. The summaries are made from
+    the same columns as the versions, so that Spark shuffles the changes once for both.
     """
-    df = cut_into_ranges(instants, rs)
+    # Neither is ever NULL; said here, Spark doesn't add it to one of the two uses below and shuffle them apart.
+    df = cut_into_ranges(instants, rs).where(F.col(KEY).isNotNull() & F.col(RANGE).isNotNull()).repartition(KEY, RANGE)
     by_sequence = Window.partitionBy(KEY, RANGE).orderBy(SEQ)
     so_far = by_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     by_range = Window.partitionBy(KEY).orderBy(RANGE)
@@ -349,7 +351,8 @@ def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
         df = _fill_nulls(df, rs, so_far, earlier_ranges)
 
     tracked = F.struct(*[q(c) for c in rs.tracked]) if rs.tracked else F.lit(0)
-    change = F.struct(F.col(SEQ).alias("seq"), F.col(DEL).alias("deletes"), tracked.alias("tracked"))
+    change = F.struct(F.col(SEQ).alias("seq"), F.col(DEL).alias("deletes"), tracked.alias("tracked"),
+                      F.struct(*[q(c) for c in rs.stored]).alias("stored"))
     df = df.withColumn("__change", change).withColumn("__before", F.lag("__change").over(by_sequence))
     df = df.withColumn("__opens", F.when(F.col("__before").isNotNull(), _opens(F.col("__change"), F.col("__before"))))
 

@@ -276,3 +276,11 @@ def test_one_hot_key_is_spread_over_tasks(spark, tmp_path):
         spark.conf.set(size, before)
     assert len(list((tmp_path / "t").glob("v=*/*bucket=*/part-*.parquet"))) > 3
     assert target.read().count() == 60_000
+
+
+def test_history_shuffles_its_ranges_once(spark):
+    versions = apply_changes(rows(spark, [(i % 50, i, str(i), None, "UPSERT") for i in range(1000)]),
+                             ChangeSpec(keys=["id"], sequence_by="seq", stored_as_scd_type=2))
+    assert len(versions.collect()) == 1000
+    plan = versions._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
