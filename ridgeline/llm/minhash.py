@@ -214,20 +214,21 @@ def dealt(rows: DataFrame, group: str, size: Column, limit: int) -> DataFrame:
 
 def candidates(classes: DataFrame, list_sets: int = LIST_SETS) -> DataFrame:
     """Links that connect all sets that meet in a list and agree on enough coordinates."""
-    rows, found = classes.withColumn("list", F.lit(0).cast("bigint")), None
+    rows, found = classes.select("set_key", "posts", F.lit(0).cast("bigint").alias("list")), None
     for posting in range(POSTINGS):
-        posted = rows.select("set_key", "sketch", "posts", "list", F.posexplode(F.slice("posts", POSTED * posting + 1, POSTED)).alias("place", "value"))
-        posted = posted.withColumn("list", F.xxhash64("list", "place", "value"))
+        posted = rows.select("set_key", "list", F.posexplode(F.slice("posts", POSTED * posting + 1, POSTED)).alias("place", "value"))
+        posted = posted.select("set_key", F.xxhash64("list", "place", "value").alias("list"))
         sizes = written(posted.groupBy("list").agg(F.count("*").alias("sets")).where("sets > 1"), "lists")
         long = sizes.where(F.col("sets") > list_sets)
         last = posting == POSTINGS - 1 or long.isEmpty()
         taken = sizes if last else sizes.where(F.col("sets") <= list_sets)
-        meeting = dealt(posted.select("set_key", "sketch", "list").join(taken, "list"), "list", F.col("sets"), list_sets)
-        links = links_in_units(meeting, ["sketch"], sketch_links)
+        # Most sets are alone in their lists, so only keys are shuffled to find those that aren't.
+        met = posted.join(taken, "list").join(classes.select("set_key", "sketch"), "set_key")
+        links = links_in_units(dealt(met, "list", F.col("sets"), list_sets), ["sketch"], sketch_links)
         found = links if found is None else found.unionByName(links)
         if last:
             return found
-        rows = posted.join(long, "list").select("set_key", "sketch", "posts", "list")
+        rows = posted.join(long, "list").join(classes.select("set_key", "posts"), "set_key").select("set_key", "posts", "list")
     return found
 
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from ridgeline.llm.minhash import near_duplicates
+from ridgeline.llm.minhash import candidates, near_duplicates
 
 
 def shingles(text: str | None) -> frozenset:
@@ -59,3 +59,18 @@ def test_long_lists_and_large_families_are_split(documents, families):
 def test_odd_rows(odd_docs, no_docs):
     assert found_groups(odd_docs) == plain_groups(odd_docs.collect())
     assert found_groups(no_docs) == []
+
+
+def test_lists_shuffle_only_keys(spark, capsys):
+    """A signature follows its key only if the key shares a list."""
+    rows = [(bytes([i]), [i % 3] * 20, bytes(64)) for i in range(9)]
+    classes = spark.createDataFrame(rows, "set_key binary, posts array<bigint>, sketch binary")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        candidates(classes).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(list#", capsys.readouterr().out)
+    assert shuffled
+    assert not [columns for columns in shuffled if "sketch" in columns or "posts" in columns]
