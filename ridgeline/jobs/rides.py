rides_fare_outliers: drop usual rides before the shuffle

Symptom: The query shuffled 379 MB to judge 0.08 GB of rides, though only one ride in twenty is returned.
Evidence: Whole rides were shuffled once to find the newest load of their file and once more, 136 MB, to meet the limits of their route.
Fix: Limits and newest loads are stored once. Limits of busy routes, at most 100,000 at any data size, drop usual rides where they are read; Spark joins the newest loads without a shuffle while they are small.
Effect: at 1 GB of input CPU 631 -> 456 s, shuffle 3.77 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 810 -> 304 MB; at 6 GB of input CPU 2398 -> 1434 s, shuffle 21.63 -> 3.54 GB, spill 0.40 -> 0.00 GB, read 3.40 -> 3.43 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 2064 -> 505 MB; with hot keys, at 1 GB of input CPU 565 -> 488 s, shuffle 3.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.57 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 709 -> 271 MB.

@@ -23,6 +23,7 @@ from ridgeline.sources.export import LANDING_TIME_FORMAT, read_landing_json, wri
 from ridgeline.streaming.change_feed import ChangeTarget
 from ridgeline.streaming.rides import QualityGate, read_appends, stream_into_target, stream_silver
 from ridgeline.tables import catalog
+from ridgeline.workspace import written
 
 # Quality rules on silver rides, rule name to predicate.
 SILVER_RULES = {
@@ -334,7 +335,7 @@ def late_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides whose fare is far from what their route usually costs; a rewritten file counts as last loaded."""
     loads, file = read_trip_loads(spark, data_dir), [PARTITION_COLUMN, "_file_name"]
-    newest = loads.groupBy(*file).agg(F.max("_processing_ts").alias("_processing_ts"))
+    newest = written(loads.groupBy(*file).agg(F.max("_processing_ts").alias("_processing_ts")), "newest-loads")
     found = outliers(loads.join(newest, [*file, "_processing_ts"]), ["PULocationID", "DOLocationID", "RatecodeID"], "fare_amount")
     return found.select(
         *file, "PULocationID", "DOLocationID", "RatecodeID", "VendorID", "tpep_pickup_datetime", "trip_distance", "fare_amount", "low_limit", "high_limit")
