fleet_history: shuffle changes once before deduping and walking them

Symptom: The query shuffled 68 MB and read 108 MB back to build histories from 0.01 GB of changes.
Evidence: Whole changes were shuffled three times: to dedupe them, to cut them into ranges and to walk the ranges. A summary of every key was shuffled as well.
Fix: Keys and sequence values alone show where a key with many changes must be cut. Changes are then shuffled once by key and range and deduped and walked there; only keys that are cut need summaries.
Effect: at 1 GB of input CPU 384 -> 285 s, shuffle 0.72 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.18 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 320 -> 109 MB; at 6 GB of input CPU 873 -> 655 s, shuffle 4.37 -> 1.78 GB, spill 0.01 -> 0.00 GB, read 1.30 -> 1.11 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 910 -> 268 MB; with hot keys, at 1 GB of input CPU 364 -> 342 s, shuffle 0.99 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 722 -> 210 MB.

@@ -24,9 +24,10 @@ or repeats:
 
 Type 1 is computed as a per-key summary of ``max`` aggregates, so map-side
 partial aggregation collapses hot keys before the shuffle and summaries of
-separate batches merge with the same aggregate. Type 2 dedupes per key and
-sequence, then walks each key's changes in sequence order with window
-functions, over ranges of about equal size however the keys are spread.
+separate batches merge with the same aggregate. Type 2 shuffles the changes
+by key, dedupes them per key and sequence, then walks each key's changes in
+sequence order with window functions. A key with very many changes is cut into
+ranges, so that they are spread over tasks.
 """
 
 from __future__ import annotations
@@ -289,14 +290,16 @@ def dedupe_instants(rows: DataFrame, rs: ResolvedSpec) -> DataFrame:
     """One change per key and sequence value (a mergeable aggregate, like type 1's summary).
 
     Output: keys, ``__seq``, ``__is_delete`` and the payload columns; a delete's
-    payload is NULL.
+    payload is NULL. Changes cut into ranges keep their range and aren't shuffled again.
     """
-    group = [*[q(k) for k in rs.keys], F.col(SEQ)]
+    place = [F.col(c) for c in (KEY, RANGE) if c in rows.columns]
+    group = [*place, F.col(SEQ), *[q(k) for k in rs.keys]]
     if not rs.ignore_nulls:
         best = F.struct(F.col(DEL).alias(DEL), *[q(c) for c in rs.payload])
         agg = rows.groupBy(*group).agg(F.max(best).alias(WINNER))
         w = F.col(WINNER)
         return agg.select(
+            *place,
             *[q(k) for k in rs.keys],
             F.col(SEQ),
             w[DEL].alias(DEL),
@@ -307,6 +310,7 @@ def dedupe_instants(rows: DataFrame, rs: ResolvedSpec) -> DataFrame:
         *[F.max(F.when(~F.col(DEL), q(c))).alias(c) for c in rs.payload],
     )
     return agg.select(
+        *place,
         *[q(k) for k in rs.keys],
         F.col(SEQ),
         F.col(DEL),
@@ -314,15 +318,27 @@ def dedupe_instants(rows: DataFrame, rs: ResolvedSpec) -> DataFrame:
     )
 
 
-#: The range of changes, in (key, sequence) order, that a change is walked in.
+#: The range of a key's changes, rising with their sequence, that a change is walked in.
 RANGE = "__range"
 KEY = "__key"
+#: The range of all changes of a key that isn't cut.
+WHOLE = -1
 
 
-def cut_into_ranges(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
-    """The changes with the number of their range; ranges follow each other in (key, sequence) order."""
-    keyed = instants.withColumn(KEY, F.struct(*[q(k) for k in rs.keys]))
-    return written(keyed.repartitionByRange(KEY, SEQ).withColumn(RANGE, F.spark_partition_id()), "ranges")
+def cut_into_ranges(changes: DataFrame, rs: ResolvedSpec) -> DataFrame:
+    """The changes with their key and range, shuffled by both; only keys with many changes have several ranges.
+
+    All changes in (key, sequence) order are cut into as many parts of about equal size as there are shuffle partitions.
+    Only keys and sequence values are shuffled to find where the parts begin. A key is cut where a part begins within it.
+    """
+    keyed = changes.withColumn(KEY, F.struct(*[q(k) for k in rs.keys]))
+    parts = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = keyed.select(KEY, SEQ).repartitionByRange(parts, KEY, SEQ).withColumn(RANGE, F.spark_partition_id())
+    first = order.groupBy(RANGE).agg(F.min(F.struct(KEY, SEQ)).alias("first")).select("first.*")
+    cuts = written(first.groupBy(F.col(KEY).alias("__cut")).agg(F.collect_list(SEQ).alias("__starts")), "ranges")
+    begun = F.size(F.filter("__starts", lambda start: start <= F.col(SEQ)))
+    ranged = keyed.join(F.broadcast(cuts), F.col(KEY) == F.col("__cut"), "left").withColumn(RANGE, F.coalesce(begun, F.lit(WHOLE)))
+    return ranged.drop("__cut", "__starts").repartition(KEY, RANGE)
 
 
 def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
@@ -334,15 +350,14 @@ def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
     NULL); otherwise it updates the open version in place. A delete closes it.
     Each version is reported from its latest change.
 
-    The changes are first cut into ranges of about equal size in (key,
-    sequence) order, so a key with many changes spans several ranges and no
-    task walks more than one. What crosses the edge of a range (the value that
-    fills NULLs, the previous change, the version's start, the next change) is
-    taken from one summary row per key and range. The summaries are made from
-    the same columns as the versions, so that Spark shuffles the changes once for both.
+    A key with many changes is cut into ranges (:func:`cut_into_ranges`, here
+    unless the changes are cut already), and no task has to walk all of it. What crosses
+    the edge of a range (the value that fills NULLs, the previous change, the
+    version's start, the next change) is taken from one summary row per range
+    of such a key. The summaries are made from the same columns as the
+    versions, so that Spark shuffles the changes once for both.
     """
-    # Neither is ever NULL; said here, Spark doesn't add it to one of the two uses below and shuffle them apart.
-    df = cut_into_ranges(instants, rs).where(F.col(KEY).isNotNull() & F.col(RANGE).isNotNull()).repartition(KEY, RANGE)
+    df = instants if RANGE in instants.columns else cut_into_ranges(instants, rs)
     by_sequence = Window.partitionBy(KEY, RANGE).orderBy(SEQ)
     so_far = by_sequence.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     by_range = Window.partitionBy(KEY).orderBy(RANGE)
@@ -358,7 +373,7 @@ def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
 
     edges = df.groupBy(KEY, RANGE).agg(
         F.min("__change").alias("__first"), F.max("__change").alias("__last"),
-        F.max(F.when(F.col("__opens"), F.col(SEQ))).alias("__opened"))
+        F.max(F.when(F.col("__opens"), F.col(SEQ))).alias("__opened"), F.max(RANGE).alias("__cut")).where(F.col("__cut") != WHOLE)
     edges = edges.withColumn("__first_opens", _opens(F.col("__first"), F.lag("__last").over(by_range)))
     opened = F.coalesce("__opened", F.when(F.col("__first_opens"), F.col("__first.seq")))
     edges = edges.select(
@@ -366,7 +381,7 @@ def history(instants: DataFrame, rs: ResolvedSpec) -> DataFrame:
         F.max(opened).over(earlier_ranges).alias("__open_since"),
         F.lead(F.struct(F.col("__first.seq").alias("seq"), _ends_version("__first_opens", "__first.deletes").alias("ends"))).over(by_range).alias("__after"))
 
-    df = df.join(edges, [KEY, RANGE]).withColumn("__opens", F.coalesce("__opens", "__first_opens"))
+    df = df.join(edges, [KEY, RANGE], "left").withColumn("__opens", F.coalesce("__opens", "__first_opens", ~F.col(DEL)))
     following = F.lead(F.struct(F.col(SEQ).alias("seq"), _ends_version("__opens", DEL).alias("ends"))).over(by_sequence)
     versions = df.select(
         *[q(c) for c in rs.stored], DEL,
@@ -415,4 +430,4 @@ def apply_changes(source: DataFrame, spec: ChangeSpec) -> DataFrame:
         if rs.has_truncates:
             text = truncate_bound(rows).select(bound_text(F.col("__truncated_through"))).first()[0]
         return with_maps(finalize_type1(summarize_type1(rows, rs), rs, bound_value(text, rows.schema[SEQ].dataType)), rs)
-    return with_maps(history(dedupe_instants(rows, rs), rs), rs)
+    return with_maps(history(dedupe_instants(cut_into_ranges(rows, rs), rs), rs), rs)

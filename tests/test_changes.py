@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ridgeline.jobs import fleet
-from ridgeline.operators.changes import RANGE, ChangeSpec, apply_changes, cut_into_ranges, dedupe_instants, prepare, resolve
+from ridgeline.operators.changes import KEY, RANGE, WHOLE, ChangeSpec, apply_changes, cut_into_ranges, dedupe_instants, prepare, resolve
 from ridgeline.streaming.change_feed import ChangeTarget
 
 SCHEMA = "id int, seq int, a string, b string, op string"
@@ -284,3 +284,31 @@ def test_history_shuffles_its_ranges_once(spark):
     assert len(versions.collect()) == 1000
     plan = versions._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
+def test_only_keys_in_which_a_part_begins_are_cut(spark):
+    data = spark.range(4000).selectExpr("id % 400 AS id", "id AS seq", "'A' AS a")
+    spec = ChangeSpec(keys=["id"], sequence_by="seq", stored_as_scd_type=2)
+    rs = resolve(data, spec)
+    cut = cut_into_ranges(prepare(data, spec, rs), rs)
+    assert cut.where(F.col(RANGE) != WHOLE).select(KEY).distinct().count() <= 8
+    assert cut.count() == 4000
+
+
+def test_changes_cut_into_ranges_are_deduped_without_another_shuffle(spark):
+    data = rows(spark, [(1, 1, "A", None, "UPSERT")])
+    for ignore_nulls in (False, True):
+        spec = ChangeSpec(keys=["id"], sequence_by="seq", stored_as_scd_type=2, ignore_null_updates=ignore_nulls)
+        rs = resolve(data, spec)
+        cut = cut_into_ranges(prepare(data, spec, rs), rs)
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (cut, dedupe_instants(cut, rs))]
+        assert shuffles == [1, 1]
+
+
+def test_a_busy_null_key_with_repeated_changes_has_every_version_once(spark):
+    data = spark.range(3000).selectExpr("CAST(NULL AS INT) AS id", "CAST(id DIV 2 AS INT) AS seq", "CAST(id DIV 20 AS STRING) AS a")
+    spec = ChangeSpec(keys=["id"], sequence_by="seq", stored_as_scd_type=2)
+    found = apply_changes(data.unionByName(spark.range(5).selectExpr("CAST(id AS INT) AS id", "1 AS seq", "'A' AS a")), spec)
+    versions = sorted((r._valid_from, r._valid_to, r.a) for r in found.where("id IS NULL").collect() if r._valid_to)
+    assert versions == [(10 * i, 10 * i + 10, str(i)) for i in range(149)]
+    assert found.count() == 155
